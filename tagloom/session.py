@@ -54,3 +54,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path for one run of a job (not created yet)."""
     return f"{checkpoint_root(spark).rstrip('/')}/tagloom-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Reliable checkpoint of ``df`` into the shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
