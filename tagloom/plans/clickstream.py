@@ -10,6 +10,7 @@ from tagloom.operators import clickstream as C
 from tagloom.operators.weblogs import member_hits, timed_rows
 from tagloom.plans.common import Tables
 from tagloom.session import work_dir
+from tagloom.sources.sinks import read_by_day
 
 
 def parse_access_log(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
@@ -77,7 +78,7 @@ def clickstream_daily_etl(spark: SparkSession, root: str, days: list[str] | None
     write(hits, "hits")
     write(pv.select("dt", *C.PAGE_VIEW_COLUMNS), "page_views")
     write(visits, "visits")
-    result = spark.read.parquet(f"{out}/visits")
+    result = read_by_day(spark, f"{out}/visits", "dt")
     if days is not None:
         result = result.where(F.col("dt").isin(*days))
     return result.select("dt", "guid", "session_start", "in_time", "in_page", "out_time", "out_page", "page_visits")
