@@ -38,3 +38,27 @@ SELECT *, CAST(
   + (CASE WHEN visits >= 10 THEN 6 WHEN visits >= 8 THEN 5 WHEN visits >= 6 THEN 4 WHEN visits >= 4 THEN 3 WHEN visits >= 2 THEN 2 ELSE 1 END)
   + (CASE WHEN page_views >= 6 THEN 6 WHEN page_views >= 5 THEN 5 WHEN page_views >= 4 THEN 4 WHEN page_views >= 3 THEN 3 WHEN page_views >= 2 THEN 2 ELSE 1 END)
   AS INTEGER) AS score FROM a"""
+
+_COLOURS = "['black', 'white', 'grey', 'silver', 'rose', 'pink', 'purple', 'gold', 'blue', 'navy', 'red', 'green', 'champagne', 'brown']"
+_TYPES = ("['phone', 'laptop', 'tv', 'fridge', 'washer', 'aircon', 'oven', 'juicer', 'hair dryer', 'beauty device', "
+          "'rice cooker', 'speaker']")
+
+SHOPPING_FEATURES = f"""SELECT g.id AS line_id, o.member_id,
+  CAST(list_position({_COLOURS}, lower(trim(g.og_color))) AS INTEGER) AS colour_code,
+  CAST(list_position({_TYPES}, lower(trim(g.product_type))) AS INTEGER) AS type_code,
+  CASE WHEN lower(trim(g.og_color)) IN ('rose', 'pink', 'purple', 'champagne')
+         OR lower(trim(g.product_type)) IN ('beauty device', 'hair dryer', 'juicer') THEN 1.0 ELSE 0.0 END AS label
+FROM order_goods g JOIN shop_orders o ON g.c_order_sn = o.order_sn
+WHERE list_position({_COLOURS}, lower(trim(g.og_color))) > 0 AND list_position({_TYPES}, lower(trim(g.product_type))) > 0"""
+
+TAG_BY_VOTE = f"""WITH v AS (SELECT member_id, count(*) AS rows, count(*) FILTER (WHERE label = 1.0) AS ones
+  FROM ({SHOPPING_FEATURES}) GROUP BY 1)
+SELECT member_id, CASE WHEN ones / rows >= 0.6 THEN 1 ELSE 0 END AS class, rows, ones / rows AS share FROM v
+WHERE ones / rows >= 0.6 OR (rows - ones) / rows >= 0.6"""
+
+PREPARE_FEATURES = """WITH o AS (SELECT id, CAST(order_amount AS DOUBLE) AS a, CAST(coupon_code_value AS DOUBLE) AS c,
+    CAST(product_amount AS DOUBLE) AS p, lower(trim(payment_code)) AS label FROM shop_orders),
+k AS (SELECT * FROM o WHERE a IS NOT NULL AND c IS NOT NULL AND p IS NOT NULL AND NOT isnan(a) AND NOT isnan(c)
+  AND NOT isnan(p) AND label IS NOT NULL AND label <> ''),
+ix AS (SELECT label, CAST(row_number() OVER (ORDER BY count(*) DESC, label) - 1 AS DOUBLE) AS label_index FROM k GROUP BY label)
+SELECT k.id, [k.a, k.c, k.p] AS features, ix.label_index, k.label AS label_text FROM k JOIN ix USING (label)"""
