@@ -145,3 +145,10 @@ def search_taxonomy(spark: SparkSession, root: str, text: str = "pay", level: in
 def catalog_summary(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return X.catalog_summary(t.tag_catalog, t.tag_terms)
+
+
+def load_tag_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Validate every live dimension's source descriptor against the stored tables."""
+    from tagloom.sources.descriptors import load_tag_sources as check
+
+    return check(spark, Tables(spark, root).tag_catalog, root)

@@ -139,3 +139,17 @@ e AS (SELECT DISTINCT up.tag_id, c.pid AS parent_id, c.id AS child_id, trim(c.na
       FROM up JOIN tag_catalog c ON c.id = up.node WHERE c.pid IN (SELECT id FROM tag_catalog)),
 x AS (SELECT DISTINCT p.entity_id, e.parent_id, e.child_id, e.child_name FROM ({PROFILE_LONG}) p JOIN e ON e.tag_id = p.tag_id)
 SELECT *, count(*) OVER (PARTITION BY entity_id, parent_id) AS children FROM x"""
+
+LOAD_TAG_SOURCES = """WITH d AS (SELECT id AS dimension_id,
+    trim(regexp_extract(rule, 'table\\s*=([^\\n]*)', 1)) AS source,
+    list_filter(list_transform(string_split(trim(regexp_extract(rule, 'selectFields\\s*=([^\\n]*)', 1)), ','),
+                               lambda x: trim(x)), lambda x: x <> '') AS fields
+  FROM tag_catalog WHERE state = 1 AND level = 4),
+c AS (SELECT 'members' AS t, (SELECT count(*) FROM members) AS n, (SELECT list(column_name) FROM (DESCRIBE members)) AS cols
+  UNION ALL SELECT 'shop_orders', (SELECT count(*) FROM shop_orders), (SELECT list(column_name) FROM (DESCRIBE shop_orders))
+  UNION ALL SELECT 'order_goods', (SELECT count(*) FROM order_goods), (SELECT list(column_name) FROM (DESCRIBE order_goods))
+  UNION ALL SELECT 'page_logs', (SELECT count(*) FROM page_logs), (SELECT list(column_name) FROM (DESCRIBE page_logs)))
+SELECT d.dimension_id, d.source, d.fields,
+  coalesce(c.t IS NOT NULL AND len(d.fields) > 0 AND list_has_all(c.cols, d.fields), FALSE) AS ok,
+  CASE WHEN c.t IS NOT NULL AND len(d.fields) > 0 AND list_has_all(c.cols, d.fields) THEN c.n END AS rows
+FROM d LEFT JOIN c ON c.t = d.source"""

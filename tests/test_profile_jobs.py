@@ -23,6 +23,7 @@ CASES = [
     (J.taxonomy_leaves, S.TAXONOMY_LEAVES),
     (J.search_taxonomy, S.SEARCH_TAXONOMY),
     (J.catalog_summary, S.CATALOG_SUMMARY),
+    (J.load_tag_sources, S.LOAD_TAG_SOURCES),
 ]
 
 
