@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.times import parse_utc
+from tagloom.session import cut_lineage
 
 # Static pages dropped from hits by default.
 DEFAULT_EXCLUDED = ("/static/app.js", "/static/logo.png", "/favicon.ico")
@@ -97,6 +98,8 @@ def sessionize(hits: DataFrame, keys: list[str], time_col: str, tie_col: str,
     df = df.withColumn("_brk", brk)
     df = df.select("*", F.max(F.when(F.col("_brk"), F.col("_rn"))).over(running).alias("_lbrn"),
                    F.max(F.when(F.col("_brk"), F.col("_t"))).over(running).alias("_lbt"))
+    # The windowed hits feed both the bucket summaries and the final rows; materialise them once.
+    df = cut_lineage(df)
 
     summary = df.groupBy(*keys, "_b").agg(
         F.min("_t").alias("first_t"), F.max("_t").alias("last_t"), F.count("*").alias("n"),

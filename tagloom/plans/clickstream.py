@@ -64,24 +64,26 @@ def clickstream_daily_etl(spark: SparkSession, root: str, days: list[str] | None
     lines = Tables(spark, root).access_lines
     if days is not None:
         lines = lines.where(F.col("dt").isin(*days))
-    per_day = lines.select("dt", "line").distinct()
-    parsed, malformed = C.parse_access_log(per_day)
-    hits = parsed.where(F.col("valid") & ~F.col("request").isin(*C.DEFAULT_EXCLUDED)).select(
-        "line", "guid", "remote_addr", "time_local", "request", "status", "referrer", "agent", "dt")
-    pv = C.sessionize(hits, ["dt", "guid"], "time_local", "line")
-    visits = C.summarize_visits(pv, ("dt",))
 
     def write(df: DataFrame, name: str) -> None:
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(f"{out}/{name}")
 
+    def read(name: str) -> DataFrame:
+        df = read_by_day(spark, f"{out}/{name}", "dt")
+        return df.where(F.col("dt").isin(*days)) if days is not None else df.where(F.col("dt").isin(*present))
+
+    present = [r[0] for r in lines.select("dt").distinct().collect()]
+    _, malformed = C.parse_access_log(lines)
     write(malformed, "quarantine")
+    parsed, _ = C.parse_access_log(lines.select("dt", "line").distinct())
+    hits = parsed.where(F.col("valid") & ~F.col("request").isin(*C.DEFAULT_EXCLUDED)).select(
+        "line", "guid", "remote_addr", "time_local", "request", "status", "referrer", "agent", "dt")
     write(hits, "hits")
+    pv = C.sessionize(read("hits"), ["dt", "guid"], "time_local", "line")
     write(pv.select("dt", *C.PAGE_VIEW_COLUMNS), "page_views")
-    write(visits, "visits")
-    result = read_by_day(spark, f"{out}/visits", "dt")
-    if days is not None:
-        result = result.where(F.col("dt").isin(*days))
-    return result.select("dt", "guid", "session_start", "in_time", "in_page", "out_time", "out_page", "page_visits")
+    write(C.summarize_visits(read("page_views"), ("dt",)), "visits")
+    return read("visits").select("dt", "guid", "session_start", "in_time", "in_page", "out_time", "out_page",
+                                 "page_visits")
 
 
 def monthly_pageviews(spark: SparkSession, root: str) -> DataFrame:
