@@ -160,21 +160,29 @@ def audience_all(profile: DataFrame, terms: DataFrame, basic_ids: list[int],
 
 
 def tag_coverage(profile: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Holders and share of every live value tag, and of every live dimension."""
+    """Holders and share of every live value tag, and of every live dimension, in one pass.
+
+    A rollup over (dimension, tag) of the profile counts distinct holders per
+    tag, per dimension (of its level-5 children, any state) and in total.
+    """
     row_bound(catalog, MAX_CATALOG)
-    total = profile.select("entity_id").distinct().count()
+    children = catalog.where(F.col("level") == VALUE_LEVEL).select(F.col("id").alias("tag_id"), F.col("pid").alias("dimension_id"))
+    counts = (
+        profile.select("entity_id", "tag_id").join(F.broadcast(children), "tag_id", "left")
+        .rollup("dimension_id", "tag_id")
+        .agg(F.count_distinct("entity_id").alias("entities"), F.grouping_id().alias("_level"))
+    )
+    counts = counts.persist()
+    total_row = counts.where(F.col("_level") == 3).select("entities").first()
+    total = total_row[0] if total_row else 0
     share = (F.col("entities") / F.lit(total)) if total else F.lit(0.0)
     values = catalog.where((F.col("state") == LIVE) & (F.col("level") == VALUE_LEVEL)) \
         .select(F.col("id").alias("tag_id"), F.col("pid").alias("dimension_id"))
-    per_tag = profile.groupBy("tag_id").agg(F.count_distinct("entity_id").alias("entities"))
+    per_tag = counts.where((F.col("_level") == 0) & F.col("dimension_id").isNotNull()).select("tag_id", "entities")
     tag_rows = values.join(per_tag, "tag_id", "left").select(
         "tag_id", "dimension_id", F.coalesce("entities", F.lit(0)).alias("entities"))
     dims = catalog.where((F.col("state") == LIVE) & (F.col("level") == DIMENSION_LEVEL)).select(F.col("id").alias("dimension_id"))
-    children = catalog.where(F.col("level") == VALUE_LEVEL).select(F.col("id").alias("tag_id"), F.col("pid").alias("dimension_id"))
-    per_dim = (
-        profile.select("entity_id", "tag_id").join(F.broadcast(children), "tag_id")
-        .groupBy("dimension_id").agg(F.count_distinct("entity_id").alias("entities"))
-    )
+    per_dim = counts.where((F.col("_level") == 1) & F.col("dimension_id").isNotNull()).select("dimension_id", "entities")
     dim_rows = dims.join(per_dim, "dimension_id", "left").select(
         F.col("dimension_id").alias("tag_id"), "dimension_id", F.coalesce("entities", F.lit(0)).alias("entities"))
     return tag_rows.unionByName(dim_rows).select(
