@@ -73,3 +73,18 @@ n AS (SELECT count(*) AS rows FROM members),
 v AS (SELECT "column", value, count(*) AS k FROM c WHERE value IS NOT NULL GROUP BY 1, 2)
 SELECT "column", sum(k) AS non_null, count(*) AS "distinct", 1 - sum(k) / (SELECT rows FROM n) AS null_share,
   arg_min(value, (-k, value)) AS top_value FROM v GROUP BY 1"""
+
+_Q = """(SELECT DISTINCT q FROM (
+    SELECT unnest([email, mobile, qq, username]) AS q FROM (
+      SELECT *, row_number() OVER (ORDER BY id) AS n FROM members) WHERE (n - 1) % 50 = 0
+    UNION ALL SELECT 'nobody@example.invalid') WHERE q IS NOT NULL)"""
+_MOBILE = "regexp_replace(regexp_replace({c}, ' ', '', 'g'), '^\\+86', '')"
+RESOLVE_IDENTITIES = f"""WITH k AS (SELECT q AS query,
+    CASE WHEN regexp_full_match({_MOBILE.format(c='q')}, '1[0-9]{{10}}') THEN 'mobile'
+         WHEN regexp_full_match(trim(q), '[^@\\s]+@[^@\\s]+\\.[^@\\s]+') THEN 'email'
+         WHEN regexp_full_match(trim(q), '[1-9][0-9]{{4,10}}') THEN 'qq' ELSE 'username' END AS kind FROM {_Q})
+SELECT DISTINCT k.query, k.kind, m.id AS member_id FROM k JOIN members m ON
+  (k.kind = 'mobile' AND {_MOBILE.format(c='m.mobile')} = {_MOBILE.format(c='k.query')})
+  OR (k.kind = 'email' AND lower(trim(m.email)) = lower(trim(k.query)))
+  OR (k.kind = 'qq' AND trim(m.qq) = trim(k.query))
+  OR (k.kind = 'username' AND lower(trim(m.username)) = lower(trim(k.query)))"""

@@ -62,3 +62,35 @@ k AS (SELECT * FROM o WHERE a IS NOT NULL AND c IS NOT NULL AND p IS NOT NULL AN
   AND NOT isnan(p) AND label IS NOT NULL AND label <> ''),
 ix AS (SELECT label, CAST(row_number() OVER (ORDER BY count(*) DESC, label) - 1 AS DOUBLE) AS label_index FROM k GROUP BY label)
 SELECT k.id, [k.a, k.c, k.p] AS features, ix.label_index, k.label AS label_text FROM k JOIN ix USING (label)"""
+
+NORMALIZE_VECTORS_L1 = f"""SELECT member_id,
+  CASE WHEN n = 0 THEN recency ELSE recency / n END AS v1, CASE WHEN n = 0 THEN frequency ELSE frequency / n END AS v2,
+  CASE WHEN n = 0 THEN monetary ELSE monetary / n END AS v3
+FROM (SELECT member_id, CAST(recency AS DOUBLE) AS recency, CAST(frequency AS DOUBLE) AS frequency,
+        CAST(monetary AS DOUBLE) AS monetary, abs(recency) + abs(frequency) + abs(CAST(monetary AS DOUBLE)) AS n
+      FROM ({RFM_METRICS}))"""
+
+SCALE_MIN_MAX = f"""WITH m AS (SELECT member_id, CAST(recency AS DOUBLE) AS r, CAST(frequency AS DOUBLE) AS f,
+    CAST(engagement AS DOUBLE) AS e FROM ({RFE_METRICS})),
+b AS (SELECT min(r) AS r0, max(r) AS r1, min(f) AS f0, max(f) AS f1, min(e) AS e0, max(e) AS e1 FROM m)
+SELECT member_id, CASE WHEN r1 = r0 THEN 0.5 ELSE (r - r0) / (r1 - r0) END AS recency,
+  CASE WHEN f1 = f0 THEN 0.5 ELSE (f - f0) / (f1 - f0) END AS frequency,
+  CASE WHEN e1 = e0 THEN 0.5 ELSE (e - e0) / (e1 - e0) END AS engagement FROM m, b"""
+
+READ_LIBSVM_FEATURES = f"""SELECT label, list_transform(range(1, 27), lambda i:
+    CASE WHEN i = colour_code OR i = 14 + type_code THEN 1.0 ELSE 0.0 END) AS features FROM ({SHOPPING_FEATURES})"""
+
+_MISSING_TEXT = "({c} IS NULL OR lower(trim({c})) IN ('', 'na', 'nan', 'null'))"
+_TEXT = ("nationality", "email", "mobile", "qq")
+_INTS = ("gender", "job", "political_face", "marriage")
+
+
+def _clean_missing() -> str:
+    shares = ", ".join([f"avg(CASE WHEN {c} IS NULL THEN 1.0 ELSE 0.0 END) AS s_{c}, avg({c}) AS a_{c}" for c in _INTS]
+                       + [f"avg(CASE WHEN {_MISSING_TEXT.format(c=c)} THEN 1.0 ELSE 0.0 END) AS s_{c}" for c in _TEXT])
+    cols = ", ".join([f"CASE WHEN {c} IS NULL THEN CAST(round(a_{c}) AS INTEGER) ELSE {c} END AS {c}" for c in _INTS]
+                     + [f"CASE WHEN {_MISSING_TEXT.format(c=c)} THEN 'unknown' ELSE {c} END AS {c}" for c in _TEXT])
+    return f"WITH s AS (SELECT {shares} FROM members) SELECT id, {cols} FROM members, s"
+
+
+CLEAN_MISSING_FILLED = _clean_missing()

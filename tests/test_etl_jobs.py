@@ -29,6 +29,7 @@ CASES = [
     (E.mask_columns, S.MASK_COLUMNS),
     (E.classify_identifiers, S.CLASSIFY_IDENTIFIERS),
     (E.profile_columns, S.PROFILE_COLUMNS),
+    (E.resolve_identities, S.RESOLVE_IDENTITIES),
     (IO.to_cells, S.TO_CELLS),
     (IO.delete_orders, S.DELETE_ORDERS),
     (IO.append_page_logs, S.APPEND_PAGE_LOGS),

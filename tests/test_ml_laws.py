@@ -208,3 +208,14 @@ def test_one_hot_blocks(spark, sf001):
 def test_clean_missing_fills(spark, sf001):
     rows = G.clean_missing(spark, sf001).collect()
     assert rows and all(v is not None for r in rows for v in r)
+
+
+def test_deterministic_ml_steps_match_sql(spark, sf001):
+    from tagloom.plans import segments_sql as GS
+    from tests.oracle import assert_same
+
+    assert_same(G.normalize_vectors(spark, sf001), GS.NORMALIZE_VECTORS_L1, sf001)
+    assert_same(G.scale_min_max(spark, sf001), GS.SCALE_MIN_MAX, sf001)
+    assert_same(G.clean_missing(spark, sf001), GS.CLEAN_MISSING_FILLED, sf001)
+    assert_same(G.shopping_features(spark, sf001), GS.SHOPPING_FEATURES, sf001)
+    assert_same(G.prepare_features(spark, sf001), GS.PREPARE_FEATURES, sf001)
