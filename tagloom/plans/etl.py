@@ -19,7 +19,7 @@ from tagloom.functions.times import parse_log_time
 
 PAYMENT_ROUTES = ("alipay", "cod", "chinapay")
 GENDER_TEXT = {0: "undisclosed", 1: "male", 2: "female"}
-MAX_DIMENSION_ROWS = 5_000_000
+MAX_DIMENSION_ROWS = 2_000_000
 
 
 def filter_compare(spark: SparkSession, root: str, conditions=None, mode: str = "and") -> DataFrame:

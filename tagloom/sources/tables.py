@@ -28,9 +28,16 @@ def row_bound(df: DataFrame, limit: int) -> int:
     return n
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint only when the table is proven small; else leave the join to a shuffle."""
+def broadcast_if_small(df: DataFrame, max_rows: int, max_bytes: int = 256 * 1024 * 1024) -> DataFrame:
+    """Broadcast hint only when the table is proven small; else leave the join to a shuffle.
+
+    The row count is exact (it stops counting past ``max_rows``); the size is
+    the optimizer's estimate of the projected columns.
+    """
     from pyspark.sql import functions as F
 
     n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    if n > max_rows:
+        return df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return F.broadcast(df) if size <= max_bytes else df
