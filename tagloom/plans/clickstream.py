@@ -10,36 +10,33 @@ from tagloom.operators import clickstream as C
 from tagloom.operators.weblogs import member_hits, timed_rows
 from tagloom.plans.common import Tables
 from tagloom.session import work_dir
-from tagloom.sources.sinks import read_by_day
+from tagloom.sources.sinks import read_by_day, write_partitions
 
 
 def parse_access_log(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
-    """Typed hit fields of every well-formed line; malformed lines optionally kept aside."""
+    """Typed hit fields of every well-formed line; malformed lines are kept aside by dt."""
     hits, malformed = C.parse_access_log(Tables(spark, root).access_lines)
-    if quarantine is not None:
-        malformed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("dt").parquet(quarantine)
+    write_partitions(malformed, quarantine or work_dir(spark, "access-quarantine"), "dt")
     return hits.drop("line")
 
 
 def clean_hits(spark: SparkSession, root: str, out: str | None = None,
                excluded=C.DEFAULT_EXCLUDED) -> DataFrame:
-    """Valid hits, each distinct line once; written by dt when ``out`` is given."""
+    """Valid hits, each distinct line once, written by dt (only the days present are replaced)."""
+    out = out or work_dir(spark, "clean-hits")
     hits = C.clean_hits(Tables(spark, root).access_lines, excluded)
-    if out is not None:
-        hits.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(out)
-    return hits
+    write_partitions(hits, out, "dt")
+    return read_by_day(spark, out, "dt").select(*hits.columns)
 
 
 def sessionize(spark: SparkSession, root: str, out: str | None = None,
                bucket_seconds: int = C.DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Page views: sessions cut at gaps over 30 minutes, with steps and stays."""
+    """Page views: sessions cut at gaps over 30 minutes, with steps and stays, written by dt."""
+    out = out or work_dir(spark, "page-views")
     hits = C.clean_hits(Tables(spark, root).access_lines)
     pv = C.sessionize(hits, ["guid"], "time_local", "line", bucket_seconds=bucket_seconds)
-    if out is not None:
-        pv.select(*C.PAGE_VIEW_COLUMNS, "dt").write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(out)
-    return pv.select(*C.PAGE_VIEW_COLUMNS)
+    write_partitions(pv.select(*C.PAGE_VIEW_COLUMNS, "dt"), out, "dt")
+    return read_by_day(spark, out, "dt").select(*C.PAGE_VIEW_COLUMNS)
 
 
 def sessionize_skewed(spark: SparkSession, root: str, bucket_seconds: int = 600) -> DataFrame:

@@ -1,8 +1,9 @@
 """Rule and statistics tag jobs, one dimension each.
 
-Each returns the assignment rows of its dimension. With ``store`` (a folder
-of the versioned profile table) the rows are also merged into the stored
-profile, replacing that dimension, and the new profile is published.
+Each returns the assignment rows of its dimension. The profile dimensions are
+also merged into the stored profile at ``store`` (a folder of the versioned
+profile table; a new work folder when not given), replacing that dimension,
+and the new profile is published.
 """
 
 from __future__ import annotations
@@ -14,11 +15,13 @@ from tagloom.operators import tags as T
 from tagloom.operators.clickstream import sessionize
 from tagloom.operators.weblogs import member_hits
 from tagloom.plans.common import DEFAULT_AS_OF, Tables, merge_into_store
+from tagloom.session import work_dir
 
 
 def _finish(t: Tables, rows: DataFrame, dim_id: int, store: str | None) -> DataFrame:
-    if store is not None:
-        merge_into_store(t, store, rows.select("entity_id", "dimension_id", "tag_id"), [dim_id])
+    """Merge the dimension into the stored profile (a new work folder when none is given)."""
+    merge_into_store(t, store or work_dir(t.spark, "profiles"),
+                     rows.select("entity_id", "dimension_id", "tag_id"), [dim_id])
     return rows
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tagloom.operators import scores as S
 from tagloom.operators.weblogs import member_hits
 from tagloom.plans.common import DEFAULT_AS_OF, Tables, merge_into_store
 from tagloom.session import work_dir
+from tagloom.sources import fs
 
 RFM_POINTS = ["r_score", "f_score", "m_score"]
 RFE_POINTS = ["r_score", "f_score", "e_score"]
@@ -49,8 +52,8 @@ def _segments(t: Tables, points: DataFrame, columns, dimension: str, seed: int,
     assigned, model = M.kmeans(points, columns, k=len(dim.values), seed=seed, max_iter=max_iter,
                                model_path=model_path)
     rows = M.segment_tags(assigned, model, dim.values, "member_id", dim.id)
-    if store is not None:
-        merge_into_store(t, store, rows.select("entity_id", "dimension_id", "tag_id"), [dim.id])
+    merge_into_store(t, store or work_dir(t.spark, "profiles"), rows.select("entity_id", "dimension_id", "tag_id"),
+                     [dim.id])
     return rows
 
 
@@ -228,10 +231,14 @@ def tag_shopping_gender(spark: SparkSession, root: str, threshold: float = 0.6,
     tag = F.when(F.col("class") == 1, F.lit(by_rule.get("1"))).when(F.col("class") == 0, F.lit(by_rule.get("0")))
     rows = votes.select(F.col("member_id").alias("entity_id"), F.lit(dim.id).cast("bigint").alias("dimension_id"),
                         tag.cast("bigint").alias("tag_id")).where(F.col("tag_id").isNotNull())
+    store = store or work_dir(spark, "profiles")
+    test_auc = M.evaluate_classifier(scored.where(~F.col("is_train"))).first()["auc"]
+    report = {"train_accuracy": acc.get(True), "test_accuracy": acc.get(False), "test_auc": test_auc,
+              "gate": gate, "written": passed}
+    fs.write_text(spark, f"{store}/_reports/shopping_gender.json", json.dumps(report))
     if not passed:
-        rows = rows.limit(0)
-    elif store is not None:
-        merge_into_store(t, store, rows, [dim.id])
+        return rows.limit(0)
+    merge_into_store(t, store, rows, [dim.id])
     return rows
 
 
