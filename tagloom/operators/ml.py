@@ -138,7 +138,8 @@ def kmeans(points: DataFrame, columns: list[str], k: int, seed: int = 1, max_ite
     staged = assemble(points, columns, "_v").persist(StorageLevel.MEMORY_AND_DISK)
     est = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_v", predictionCol="cluster")
     model = fit_or_load(est, staged, model_path, "kmeans")
-    return model.transform(staged).drop("_v"), model
+    staged.unpersist()
+    return model.transform(assemble(points, columns, "_v")).drop("_v"), model
 
 
 def nearest(columns: list[str], centres: list[list[float]]) -> tuple[Column, Column]:
@@ -154,7 +155,8 @@ def lloyd(assigned: DataFrame, columns: list[str], max_iter: int = 50) -> tuple[
     """Run Lloyd steps until every row's cluster is the nearest mean of its cluster's rows.
 
     Centres (k rows) are computed on the executors and collected; rows are
-    reassigned with a column expression. Stops when no row moves.
+    reassigned with a column expression, clusters numbered by their position
+    among the collected centres. Stops when no row moves.
     """
     df = assigned
     centres: list[list[float]] = []
@@ -166,8 +168,7 @@ def lloyd(assigned: DataFrame, columns: list[str], max_iter: int = 50) -> tuple[
         if moved == 0:
             break
         df = cut_lineage(df.withColumn("cluster", idx))
-    relabel = {i: i for i in range(len(centres))}
-    return df, [centres[i] for i in sorted(relabel)]
+    return df, centres
 
 
 def centre_ranks(centres: list[list[float]], used: list[int]) -> dict[int, int]:
@@ -222,7 +223,8 @@ def sweep_k(points: DataFrame, columns: list[str], ks=range(2, 11), seed: int =
 def bisecting(points: DataFrame, columns: list[str], k: int = 4, seed: int = 1) -> DataFrame:
     staged = assemble(points, columns, "_v").persist(StorageLevel.MEMORY_AND_DISK)
     model = BisectingKMeans(k=k, seed=seed, featuresCol="_v", predictionCol="cluster").fit(staged)
-    return model.transform(staged).drop("_v")
+    staged.unpersist()
+    return model.transform(assemble(points, columns, "_v")).drop("_v")
 
 
 def rank_clusters(assigned: DataFrame, columns: list[str], values) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.text import mask_middle, mask_name
 from tagloom.operators.catalog import LIVE, VALUE_LEVEL, DIMENSION_LEVEL, tag_parents
+from tagloom.session import cut_lineage
 from tagloom.sources.tables import row_bound
 
 MAX_CATALOG = 1_000_000  # catalog rows broadcast to the tasks
@@ -172,7 +173,7 @@ def tag_coverage(profile: DataFrame, catalog: DataFrame) -> DataFrame:
         .rollup("dimension_id", "tag_id")
         .agg(F.count_distinct("entity_id").alias("entities"), F.grouping_id().alias("_level"))
     )
-    counts = counts.persist()
+    counts = cut_lineage(counts)
     total_row = counts.where(F.col("_level") == 3).select("entities").first()
     total = total_row[0] if total_row else 0
     share = (F.col("entities") / F.lit(total)) if total else F.lit(0.0)
