@@ -259,3 +259,17 @@ def portraits(profile: DataFrame, catalog: DataFrame) -> DataFrame:
         .select("entity_id", "parent_id", "child_id", "child_name").distinct()
     w = Window.partitionBy("entity_id", "parent_id")
     return edges.withColumn("children", F.count("child_id").over(w).cast("bigint"))
+
+
+def profile_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per entity, the tags a rebuild adds and removes: (entity_id, added, removed), changed entities only."""
+    rows = (
+        old.select("entity_id", "tag_id", F.lit(True).alias("o"), F.lit(False).alias("n"))
+        .unionByName(new.select("entity_id", "tag_id", F.lit(False).alias("o"), F.lit(True).alias("n")))
+        .groupBy("entity_id", "tag_id").agg(F.max("o").alias("o"), F.max("n").alias("n"))
+        .where(F.col("o") != F.col("n"))
+    )
+    return rows.groupBy("entity_id").agg(
+        F.array_sort(F.collect_list(F.when(F.col("n"), F.col("tag_id")))).alias("added"),
+        F.array_sort(F.collect_list(F.when(F.col("o"), F.col("tag_id")))).alias("removed"),
+    )

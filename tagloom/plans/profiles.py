@@ -152,3 +152,16 @@ def load_tag_sources(spark: SparkSession, root: str) -> DataFrame:
     from tagloom.sources.descriptors import load_tag_sources as check
 
     return check(spark, Tables(spark, root).tag_catalog, root)
+
+
+def profile_changes(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Tags each member gains and loses when today's build replaces the stored profile.
+
+    The rows are what an incremental update of a search index or a
+    wide-column profile store needs, instead of rewriting every profile.
+    """
+    t = Tables(spark, root)
+    rows, dims = all_assignments(t, as_of)
+    stored = P.import_profile_lists(t.profile_tags)
+    merged = P.merge_profiles(stored, rows, t.tag_catalog, "replace", dims)
+    return P.profile_changes(stored, P.to_long(merged))

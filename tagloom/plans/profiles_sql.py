@@ -153,3 +153,12 @@ SELECT d.dimension_id, d.source, d.fields,
   coalesce(c.t IS NOT NULL AND len(d.fields) > 0 AND list_has_all(c.cols, d.fields), FALSE) AS ok,
   CASE WHEN c.t IS NOT NULL AND len(d.fields) > 0 AND list_has_all(c.cols, d.fields) THEN c.n END AS rows
 FROM d LEFT JOIN c ON c.t = d.source"""
+
+PROFILE_CHANGES = f"""WITH o AS ({PROFILE_LONG}),
+n AS (SELECT entity_id, unnest(tag_ids) AS tag_id FROM ({BUILD_USER_PROFILES})),
+d AS (SELECT coalesce(o.entity_id, n.entity_id) AS entity_id, coalesce(o.tag_id, n.tag_id) AS tag_id,
+    o.tag_id IS NOT NULL AS was, n.tag_id IS NOT NULL AS now
+  FROM o FULL OUTER JOIN n ON o.entity_id = n.entity_id AND o.tag_id = n.tag_id)
+SELECT entity_id, list_sort(coalesce(list(tag_id) FILTER (WHERE now AND NOT was), [])) AS added,
+  list_sort(coalesce(list(tag_id) FILTER (WHERE was AND NOT now), [])) AS removed
+FROM d WHERE was <> now GROUP BY entity_id"""

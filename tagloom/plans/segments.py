@@ -11,7 +11,7 @@ from tagloom.operators import ml as M
 from tagloom.operators import scores as S
 from tagloom.operators.weblogs import member_hits
 from tagloom.plans.common import DEFAULT_AS_OF, Tables, merge_into_store
-from tagloom.session import work_dir
+from tagloom.session import cut_lineage, work_dir
 from tagloom.sources import fs
 
 RFM_POINTS = ["r_score", "f_score", "m_score"]
@@ -220,8 +220,9 @@ def tag_shopping_gender(spark: SparkSession, root: str, threshold: float = 0.6,
     dim = t.dimension("shopping gender")
     feats = M.split_train_test(M.shopping_features(t.order_goods, t.shop_orders), "line_id", 0.7)
     model, _ = M.classify_tree(feats.where("is_train"), feats.where(~F.col("is_train")), SHOPPING_FEATURES)
-    scored = model.transform(feats).select("line_id", "member_id", "label", "is_train", "prediction",
-                                           M.vector_to_array("probability")[1].alias("probability"))
+    scored = cut_lineage(model.transform(feats).select(
+        "line_id", "member_id", "label", "is_train", "prediction",
+        M.vector_to_array("probability")[1].alias("probability")))
     quality = scored.groupBy("is_train").agg(
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")).collect()
     acc = {r["is_train"]: r["accuracy"] for r in quality}

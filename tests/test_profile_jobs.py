@@ -24,6 +24,7 @@ CASES = [
     (J.search_taxonomy, S.SEARCH_TAXONOMY),
     (J.catalog_summary, S.CATALOG_SUMMARY),
     (J.load_tag_sources, S.LOAD_TAG_SOURCES),
+    (J.profile_changes, S.PROFILE_CHANGES),
 ]
 
 
