@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.functions.times import date_to_epoch_seconds, epoch_seconds_to_date, as_date, utc_hour
+from tagloom.functions.times import as_date, date_to_epoch_seconds, epoch_seconds_to_date, ts_to_date, utc_hour
 from tagloom.operators.catalog import Dimension
 from tagloom.operators.rules import assign, match_expr, range_expr, upper_bound_expr, ordinal_of
 
@@ -228,7 +228,6 @@ def discount_depth(orders: DataFrame, dim: Dimension) -> DataFrame:
 
 def last_login(hits: DataFrame, dim: Dimension, as_of) -> DataFrame:
     per = hits.groupBy("member_id").agg(F.max("ts").alias("last"))
-    from tagloom.functions.times import ts_to_date
     days = days_before(as_of, ts_to_date("last"))
     per = per.select("member_id", days.alias("days"))
     return assign(per, F.col("member_id"), dim, upper_bound_expr(F.col("days"), dim), [F.col("days")])

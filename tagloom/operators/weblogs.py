@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.times import parse_log_time, parse_utc, date_to_epoch_seconds
+from tagloom.functions.times import parse_log_time, date_to_epoch_seconds
 
 
 def member_id(c: str = "global_user_id") -> Column:

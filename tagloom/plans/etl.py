@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions import text as TX
-from tagloom.functions.times import as_date, epoch_seconds_to_date, ts_to_date, day_key, utc_hour
+from tagloom.functions.times import as_date, day_key, epoch_seconds_to_date, parse_log_time, ts_to_date, utc_hour
 from tagloom.operators import relational as R
-from tagloom.operators.profiles import attach_members
 from tagloom.operators.weblogs import member_id, unique_rows
 from tagloom.plans.common import DEFAULT_AS_OF, Tables
 from tagloom.session import work_dir
 from tagloom.sources.tables import broadcast_if_small
-from tagloom.functions.times import parse_log_time
 
 PAYMENT_ROUTES = ("alipay", "cod", "chinapay")
 GENDER_TEXT = {0: "undisclosed", 1: "male", 2: "female"}

@@ -9,7 +9,6 @@ and the new profile is published.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagloom.operators import tags as T
 from tagloom.operators.clickstream import sessionize

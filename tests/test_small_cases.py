@@ -55,6 +55,7 @@ def test_composite_precedence(spark):
 
 
 def _catalog(spark):
+    # a made-up catalog: dimension 9 with values 50 and 51; tag 150 belongs elsewhere
     return spark.createDataFrame(
         [(9, "Gender", None, 4, 4, 1, 1), (50, "A", "1", 5, 9, 1, 1), (51, "B", "2", 5, 9, 2, 1),
          (150, "X", "x", 5, 77, 1, 1)],
@@ -77,6 +78,7 @@ def test_history_example_and_replay(spark):
     schema = ("id bigint, order_id bigint, goods_id bigint, back_money decimal(10,2), refund_status int, "
               "create_time timestamp, modified_time timestamp, dt string")
     t0 = dt.datetime(2019, 9, 9, 8, 0)
+    # a made-up refund: open since 09-09, changed in the 09-10 batch
     changes = spark.createDataFrame([(1, 1, 1, Decimal("1.00"), 1, t0, t0, "2019-09-09"),
                                      (1, 1, 1, Decimal("1.00"), 2, t0, t0 + dt.timedelta(days=1), "2019-09-10")], schema)
     hist = H.history_merge_all(changes, "2019-09-09")
