@@ -45,12 +45,13 @@ def profile_wide(spark: SparkSession, root: str) -> DataFrame:
     return P.profile_wide(rows, {col: dims[name].id for col, name in WIDE_COLUMNS.items()})
 
 
-def merge_profiles(spark: SparkSession, root: str, mode: str = "replace") -> DataFrame:
-    """Gender assignments merged into the stored profiles."""
+def merge_profiles(spark: SparkSession, root: str, mode: str = "replace", store: str | None = None) -> DataFrame:
+    """Gender assignments merged into the stored profiles, staged and published in one step."""
     t = Tables(spark, root)
     dim = t.dimension("gender")
     new = T.member_tag(t.members, "gender", dim)
-    return P.merge_profiles(P.import_profile_lists(t.profile_tags), new, t.tag_catalog, mode, [dim.id])
+    merged = P.merge_profiles(P.import_profile_lists(t.profile_tags), new, t.tag_catalog, mode, [dim.id])
+    return VersionedTable(spark, store or work_dir(spark, "profiles")).write(merged)
 
 
 def build_user_profiles(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
