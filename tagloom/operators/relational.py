@@ -19,8 +19,12 @@ COMPARATORS = {
 
 
 def filter_compare(df: DataFrame, conditions: list[tuple[str, str, object]], mode: str = "and") -> DataFrame:
-    """Keep rows meeting typed comparisons (column, op, value) joined by AND or OR; null is not true."""
-    preds = [F.coalesce(COMPARATORS[op](F.col(c), F.lit(v)), F.lit(False)) for c, op, v in conditions]
+    """Keep rows meeting typed comparisons (column, op, value) joined by AND or OR.
+
+    A comparison with null is null, which a filter treats as not true, so
+    SQL null rules hold and the comparisons can be pushed to the scan.
+    """
+    preds = [COMPARATORS[op](F.col(c), F.lit(v)) for c, op, v in conditions]
     joined = reduce(operator.and_ if mode.lower() == "and" else operator.or_, preds)
     return df.where(joined)
 
