@@ -175,3 +175,19 @@ def reshape_columns(df: DataFrame, rename: dict[str, str], casts: dict[str, str]
     cols = [F.col(src).try_cast(casts[dst]).alias(dst) if dst in casts else F.col(src).alias(dst)
             for src, dst in rename.items()]
     return df.select(*cols) if keep_only else df.select("*", *cols)
+
+
+def top_per_group(df: DataFrame, keys: list[str], order: list[Column], n: int) -> DataFrame:
+    """The first ``n`` rows of each group in ``order``, with their rank (a per-group limit, pushed before the shuffle)."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+
+
+def constant_rows(spark, rows: list[tuple], schema: str) -> DataFrame:
+    """A small inline table."""
+    return spark.createDataFrame(rows, schema)
+
+
+def repeat_row(spark, values: dict, n: int) -> DataFrame:
+    """``n`` copies of one row, generated on the executors."""
+    return spark.range(n).select(*[F.lit(v).alias(k) for k, v in values.items()])

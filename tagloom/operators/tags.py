@@ -295,11 +295,10 @@ def preference(lines: DataFrame, orders: DataFrame, attribute: str = "product_ty
         .groupBy("member_id", "value")
         .agg(F.count("*").alias("lines"), F.sum("number").cast("bigint").alias("units"))
     )
-    w = Window.partitionBy("member_id").orderBy(F.desc("lines"), F.desc("units"), F.asc("value"))
-    return (
-        per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-        .select("member_id", F.col("rank").cast("int"), "value", "lines", "units")
-    )
+    from tagloom.operators.relational import top_per_group
+
+    top = top_per_group(per, ["member_id"], [F.desc("lines"), F.desc("units"), F.asc("value")], n)
+    return top.select("member_id", F.col("rank").cast("int"), "value", "lines", "units")
 
 
 def page_type(url: Column) -> Column:

@@ -41,3 +41,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int, max_bytes: int = 256 * 1024
         return df
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return F.broadcast(df) if size <= max_bytes else df
+
+
+def read_partition(spark: SparkSession, path: str, column: str | None = None, value: str | None = None) -> DataFrame:
+    """Read a partitioned warehouse table, or only one partition of it (pruned at listing time)."""
+    from pyspark.sql import functions as F
+
+    df = spark.read.parquet(path)
+    return df if column is None else df.where(F.col(column) == F.lit(value))

@@ -115,3 +115,16 @@ def test_vote_threshold(spark):
     rows = [(1, 1.0)] * 3 + [(1, 0.0)] * 2 + [(2, 1.0), (2, 0.0)]
     df = spark.createDataFrame(rows, "member_id bigint, prediction double")
     assert [(r["member_id"], r["class"]) for r in tag_by_vote(df).collect()] == [(1, 1)]
+
+
+def test_inline_rows_and_partition_read(spark, scratch):
+    from tagloom.operators.relational import constant_rows, repeat_row, top_per_group
+    from tagloom.sources.sinks import write_partitions
+    from tagloom.sources.tables import read_partition
+
+    assert repeat_row(spark, {"a": 1, "b": "x"}, 5).count() == 5
+    df = constant_rows(spark, [(1, "d1", 3), (1, "d1", 5), (2, "d2", 1)], "k int, dt string, v int")
+    top = top_per_group(df, ["k"], [F.desc("v")], 1).collect()
+    assert sorted((r["k"], r["v"]) for r in top) == [(1, 5), (2, 1)]
+    write_partitions(df, scratch + "/t", "dt")
+    assert read_partition(spark, scratch + "/t", "dt", "d1").count() == 2
