@@ -73,3 +73,24 @@ def test_page_visits_add_up_to_clean_hits(spark, sf001):
 
     visits = C.summarize_visits(spark, sf001)
     assert visits.agg({"page_visits": "sum"}).first()[0] == C.clean_hits(spark, sf001).count()
+
+
+def test_approx_visitors_within_bound(spark, sf001):
+    import math
+
+    from pyspark.sql import functions as F
+
+    from tagloom.functions.times import ts_to_date
+
+    from tagloom.operators.clickstream import clean_hits
+    from tagloom.plans import clickstream as C
+
+    approx = {r["day"]: (r["hits"], r["visitors"]) for r in C.approx_daily_visitors(spark, sf001).collect()}
+    hits = clean_hits(spark.read.parquet(sf001 + "/access_lines.parquet"))
+    exact = {r["day"]: (r["hits"], r["v"]) for r in hits.groupBy(ts_to_date("time_local").alias("day")).agg(
+        F.count("*").alias("hits"), F.count_distinct("guid").alias("v")).collect()}
+    assert set(approx) == set(exact)
+    for day, (h, v) in exact.items():
+        assert approx[day][0] == h
+        assert abs(approx[day][1] - v) <= math.ceil(0.05 * v)
+
