@@ -47,3 +47,17 @@ def test_partition_merge_rejects_old_changes(spark, sf001, scratch):
     errors = fs.read_text(spark, scratch + "/hp/_errors")
     assert "older than 2019-09-20" in errors
     assert rows.count() > 0
+
+
+def test_history_intervals_never_overlap(spark, sf001):
+    import datetime as dt
+
+    rows = H.history_merge(spark, sf001).collect()
+    by = {}
+    for r in rows:
+        by.setdefault(r["id"], []).append((r["dw_start_date"], r["dw_end_date"]))
+    for versions in by.values():
+        versions.sort()
+        assert sum(end == dt.date(9999, 12, 31) for _, end in versions) == 1
+        for (s1, e1), (s2, _) in zip(versions, versions[1:]):
+            assert s1 <= e1 < s2
