@@ -52,3 +52,17 @@ def fold_shifted(values: Column, shifts: tuple[int, ...]) -> Column:
     for k in shifts[1:]:
         folded = F.zip_with(folded, F.slice(values, F.lit(k + 1), F.size(values)), lambda a, b: F.xxhash64(a, b))
     return folded
+
+
+def id_checksum(doc_id: str = "doc_id") -> Column:
+    """crc32 of doc_id as text, by which documents are held out from learning; a null id counts as empty text."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")))
+
+
+def sample_evenly(rows: DataFrame, column: str, per_value: int) -> DataFrame:
+    """About ``per_value`` rows of each value of ``column``, chosen by a hash of doc_id; all rows of rarer values."""
+    counts = {r[column]: r["count"] for r in rows.groupBy(column).count().collect()}
+    share = F.lit(0)
+    for value, n in counts.items():
+        share = F.when(F.col(column) == F.lit(value), min(1_000_000, -(-1_000_000 * per_value // n))).otherwise(share)
+    return rows.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000)) < share)
