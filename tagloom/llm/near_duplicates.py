@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tagloom.llm.common import documents, written
 from tagloom.llm.components import components
 from tagloom.llm.hashing import Substrings, mix
+from tagloom.llm.runs import Repeated, columns
 from tagloom.sources.tables import broadcast_if_small
 
 SHINGLE = 5
@@ -106,30 +107,15 @@ def _pairs(a: list[np.ndarray], b: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
 
-def _columns(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
-    return [batch[n].to_numpy(zero_copy_only=False) for n in names]
-
-
 def shared_ngrams(prefixes: DataFrame) -> DataFrame:
-    """Of (gram, id, n, at), sorted by gram and n in each partition, the rows whose gram is in more than one row."""
+    """The rows of (gram, id, n, at) whose gram is in more than one row."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None  # the last row waits for its successor
+        repeated = Repeated("gram")
         for batch in batches:
-            table = pa.Table.from_batches([held, batch] if held else [batch]).combine_chunks().to_batches()[0]
-            grams, = _columns(table, "gram")
-            same = grams[1:] == grams[:-1]
-            keep_row = np.append(same, False) | np.append(held is not None and keep.last, same)
-            keep.last = bool(len(same) and same[-1]) or (len(grams) == 1 and keep.last)
-            yield table.slice(0, len(grams) - 1).filter(pa.array(keep_row[:-1]))
-            held = table.slice(len(grams) - 1)
-        if held is not None and keep.last:
-            yield held
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keep.last = False
-        yield from keep(b for b in batches if b.num_rows)
+            yield repeated.feed(batch)
+        yield from repeated.finish()
 
-    return prefixes.repartition("gram").sortWithinPartitions("gram", "n", "id").mapInArrow(run, prefixes.schema)
+    return prefixes.repartition("gram").sortWithinPartitions("gram").mapInArrow(keep, prefixes.schema)
 
 
 def leader_pairs(grams: DataFrame) -> DataFrame:
@@ -138,7 +124,7 @@ def leader_pairs(grams: DataFrame) -> DataFrame:
         lead = (None, 0, 0, 0)  # gram, id, n, at
         for batch in batches:
             a, b = [], []
-            for row in zip(*(x.tolist() for x in _columns(batch, "gram", "id", "n", "at"))):
+            for row in zip(*(x.tolist() for x in columns(batch, "gram", "id", "n", "at"))):
                 if row[0] != lead[0] or 4 * lead[2] < 3 * row[2]:
                     lead = row
                 elif row[1] != lead[1] and 7 * min(row[2] - row[3], lead[2] - lead[3]) >= 3 * (row[2] + lead[2]):
@@ -182,7 +168,7 @@ def other_pairs(grams: DataFrame, found: DataFrame) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            keys = np.stack(_columns(batch, "gram", "p", "q"))
+            keys = np.stack(columns(batch, "gram", "p", "q"))
             cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1).tolist(), batch.num_rows]
             if held and [held[0][c][0].as_py() for c in ("gram", "p", "q")] != keys[:, 0].tolist():
                 yield from compare(pa.Table.from_batches(held))
@@ -202,16 +188,16 @@ def verified(pairs: DataFrame, signs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose similarity is at least 0.75: first by the sizes of the sets' parts, then by the sets themselves."""
     sketches = signs.select("doc_id", "n", "sketch")
 
-    def both_sides(frame: DataFrame, side: DataFrame, *columns: str) -> DataFrame:
+    def both_sides(frame: DataFrame, side: DataFrame, *names: str) -> DataFrame:
         for end in ("a", "b"):
-            frame = frame.join(side.select(F.col("doc_id").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in columns]), end)
+            frame = frame.join(side.select(F.col("doc_id").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in names]), end)
         return frame
 
     def overlap_at_least(kind: str, names: tuple[str, str], overlap):
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 x, y = (batch[c].to_pylist() for c in names)
-                a, b, na, nb = _columns(batch, "a", "b", "n_a", "n_b")
+                a, b, na, nb = columns(batch, "a", "b", "n_a", "n_b")
                 fits = np.array([7 * overlap(np.frombuffer(p, kind), np.frombuffer(q, kind)) for p, q in zip(x, y)], np.int64) >= 3 * (na + nb)
                 yield _pairs([a[fits]], [b[fits]])
         return keep
@@ -250,7 +236,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     grams = written(shared_ngrams(prefixes), "shared-ngrams")
     compared = written(leader_pairs(grams), "leader-pairs")
     links = written(verified(compared, signs, docs), "leader-links")
-    rest = other_pairs(grams, components(links).withColumnRenamed("id", "id")).join(compared, ["a", "b"], "left_anti")
+    rest = other_pairs(grams, components(links)).join(compared, ["a", "b"], "left_anti")
     copies = filled.join(classes, ["n", "print"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     found = components(links.union(verified(rest, signs, docs)).union(copies))
     return signs.join(found, F.col("doc_id") == F.col("id"), "left").select(
