@@ -151,16 +151,16 @@ def nearest(columns: list[str], centres: list[list[float]]) -> tuple[Column, Col
     return (F.array_position(arr, best) - 1).cast("int"), best
 
 
-def lloyd(assigned: DataFrame, columns: list[str], max_iter: int = 50) -> tuple[DataFrame, list[list[float]]]:
+def lloyd(assigned: DataFrame, columns: list[str]) -> tuple[DataFrame, list[list[float]]]:
     """Run Lloyd steps until every row's cluster is the nearest mean of its cluster's rows.
 
     Centres (k rows) are computed on the executors and collected; rows are
-    reassigned with a column expression, clusters numbered by their position
+    reassigned with a column expression, however many steps that takes, clusters numbered by their position
     among the collected centres. Stops when no row moves.
     """
     df = assigned
     centres: list[list[float]] = []
-    for _ in range(max_iter):
+    while True:
         rows = df.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in columns]).orderBy("cluster").collect()
         centres = [[r[c] for c in columns] for r in rows]
         idx, _ = nearest(columns, centres)
@@ -249,7 +249,7 @@ def rank_clusters(assigned: DataFrame, columns: list[str], values) -> DataFrame:
 def _categorical_pipeline(classifier, columns: list[str]) -> Pipeline:
     return Pipeline(stages=[
         VectorAssembler(inputCols=columns, outputCol="_raw"),
-        VectorIndexer(inputCol="_raw", outputCol="features", maxCategories=32),
+        VectorIndexer(inputCol="_raw", outputCol="features", maxCategories=32, handleInvalid="keep"),
         classifier,
     ])
 
@@ -318,7 +318,7 @@ def evaluate_classifier(scored: DataFrame, label: str = "label") -> DataFrame:
     auc = None
     if stats["classes"] == 2:
         ev = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol=label,
-                                           metricName="areaUnderROC")
+                                           metricName="areaUnderROC", numBins=0)
         auc = float(ev.evaluate(scored.select(F.col("probability").cast("double"), F.col(label).cast("double"))))
     acc = stats["accuracy"]
     return spark.createDataFrame(

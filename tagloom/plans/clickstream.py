@@ -10,7 +10,7 @@ from tagloom.operators import clickstream as C
 from tagloom.operators.weblogs import timed_rows
 from tagloom.plans.common import Tables
 from tagloom.session import work_dir
-from tagloom.sources.sinks import read_by_day, write_partitions
+from tagloom.sources.sinks import replace_days, write_partitions
 
 
 def parse_access_log(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
@@ -20,23 +20,27 @@ def parse_access_log(spark: SparkSession, root: str, quarantine: str | None = No
     return hits.drop("line")
 
 
+def days_of(lines: DataFrame) -> list[str]:
+    return [r[0] for r in lines.select("dt").distinct().collect()]
+
+
 def clean_hits(spark: SparkSession, root: str, out: str | None = None,
                excluded=C.DEFAULT_EXCLUDED) -> DataFrame:
-    """Valid hits, each distinct line once, written by dt (only the days present are replaced)."""
+    """Valid hits, each distinct line once, written by dt (only the days that lines arrived on are replaced)."""
     out = out or work_dir(spark, "clean-hits")
-    hits = C.clean_hits(Tables(spark, root).access_lines, excluded)
-    write_partitions(hits, out, "dt")
-    return read_by_day(spark, out, "dt").select(*hits.columns)
+    lines = Tables(spark, root).access_lines
+    hits = C.clean_hits(lines, excluded)
+    return replace_days(hits, out, "dt", days_of(lines)).select(*hits.columns)
 
 
 def sessionize(spark: SparkSession, root: str, out: str | None = None,
                bucket_seconds: int = C.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Page views: sessions cut at gaps over 30 minutes, with steps and stays, written by dt."""
     out = out or work_dir(spark, "page-views")
-    hits = C.clean_hits(Tables(spark, root).access_lines)
+    lines = Tables(spark, root).access_lines
+    hits = C.clean_hits(lines)
     pv = C.sessionize(hits, ["guid"], "time_local", "line", bucket_seconds=bucket_seconds)
-    write_partitions(pv.select(*C.PAGE_VIEW_COLUMNS, "dt"), out, "dt")
-    return read_by_day(spark, out, "dt").select(*C.PAGE_VIEW_COLUMNS)
+    return replace_days(pv.select(*C.PAGE_VIEW_COLUMNS, "dt"), out, "dt", days_of(lines)).select(*C.PAGE_VIEW_COLUMNS)
 
 
 def sessionize_skewed(spark: SparkSession, root: str, bucket_seconds: int = 600) -> DataFrame:
@@ -62,24 +66,20 @@ def clickstream_daily_etl(spark: SparkSession, root: str, days: list[str] | None
     if days is not None:
         lines = lines.where(F.col("dt").isin(*days))
 
-    def write(df: DataFrame, name: str) -> None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(f"{out}/{name}")
+    present = days_of(lines)
+    processed = sorted({*(days or []), *present})
 
-    def read(name: str) -> DataFrame:
-        df = read_by_day(spark, f"{out}/{name}", "dt")
-        return df.where(F.col("dt").isin(*days)) if days is not None else df.where(F.col("dt").isin(*present))
+    def write(df: DataFrame, name: str) -> DataFrame:
+        return replace_days(df, f"{out}/{name}", "dt", processed).where(F.col("dt").isin(*processed))
 
-    present = [r[0] for r in lines.select("dt").distinct().collect()]
     _, malformed = C.parse_access_log(lines)
     write(malformed, "quarantine")
     parsed, _ = C.parse_access_log(lines.select("dt", "line").distinct())
     hits = parsed.where(F.col("valid") & ~F.col("request").isin(*C.DEFAULT_EXCLUDED)).select(
         "line", "guid", "remote_addr", "time_local", "request", "status", "referrer", "agent", "dt")
-    write(hits, "hits")
-    pv = C.sessionize(read("hits"), ["dt", "guid"], "time_local", "line")
-    write(pv.select("dt", *C.PAGE_VIEW_COLUMNS), "page_views")
-    write(C.summarize_visits(read("page_views"), ("dt",)), "visits")
-    return read("visits").select("dt", "guid", "session_start", "in_time", "in_page", "out_time", "out_page",
+    pv = C.sessionize(write(hits, "hits"), ["dt", "guid"], "time_local", "line")
+    views = write(pv.select("dt", *C.PAGE_VIEW_COLUMNS), "page_views")
+    return write(C.summarize_visits(views, ("dt",)), "visits").select("dt", "guid", "session_start", "in_time", "in_page", "out_time", "out_page",
                                  "page_visits")
 
 

@@ -21,24 +21,40 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def _newest(fs, jpath) -> int:
+    """The number of the newest copy of a small text, 0 if there is none."""
+    if not fs.exists(jpath.getParent()):
+        return 0
+    names = [st.getPath().getName() for st in fs.listStatus(jpath.getParent())]
+    head = f"{jpath.getName()}."
+    return max((int(n[len(head):]) for n in names if n.startswith(head) and n[len(head):].isdigit()), default=0)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file in one call, replacing any old one."""
+    """Replace a small text in one step.
+
+    Every text is a new file with the next number behind ``path``, renamed once it is complete. Nothing is deleted, so
+    a stop at any point leaves either the old or the new text the newest.
+    """
     fs, jpath = _fs_and_path(spark, path)
-    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + ".tmp")
+    make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    number = _newest(fs, jpath) + 1
+    tmp = make(f"{path}.tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    fs.rename(tmp, jpath)
+    if not fs.rename(tmp, make(f"{path}.{number:09d}")):
+        raise OSError(f"can't publish {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
+    """The newest text written under ``path``, None if there is none."""
     fs, jpath = _fs_and_path(spark, path)
-    if not fs.exists(jpath):
+    number = _newest(fs, jpath)
+    if not number:
         return None
     jvm = spark.sparkContext._jvm
-    stream = fs.open(jpath)
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{path}.{number:09d}"))
     try:
         data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
     finally:
@@ -46,8 +62,9 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return bytes(data).decode("utf-8")
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
+def file_names(spark: SparkSession, path: str) -> set[str]:
+    """Names of the data files in a folder; none if it doesn't exist."""
     fs, jpath = _fs_and_path(spark, path)
     if not fs.exists(jpath):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
+        return set()
+    return {name for st in fs.listStatus(jpath) if not (name := st.getPath().getName()).startswith(("_", "."))}

@@ -1,9 +1,9 @@
 """Versioned tables with a one-step publish.
 
 A table is a folder of immutable versions plus a pointer file naming the
-current one. A job writes a complete new version, then swaps the pointer, so
+current one. A job writes a complete new version, then publishes a new pointer, so
 readers see either the old or the new table, never half of one. A job that
-stops before the swap leaves the old version current, and rerunning it writes
+stops before that leaves the old version current, and rerunning it writes
 another complete version. One writer per table is assumed.
 """
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tagloom.sources.sinks import read_by_day
 from tagloom.plans import clickstream as C
 from tagloom.plans import history as H
 from tagloom.plans import io as IO
@@ -36,7 +37,7 @@ def test_daily_etl_rerun_of_a_day(spark, sf001, scratch):
     before = sorted(C.clickstream_daily_etl(spark, sf001, out=scratch + "/c").collect())
     again = C.clickstream_daily_etl(spark, sf001, days=["2019-09-05"], out=scratch + "/c")
     assert sorted(again.collect()) == [r for r in before if r["dt"] == "2019-09-05"]
-    after = sorted(C.read_by_day(spark, scratch + "/c/visits", "dt").select(*again.columns).collect())
+    after = sorted(read_by_day(spark, scratch + "/c/visits", "dt").select(*again.columns).collect())
     assert after == before
 
 
