@@ -21,6 +21,8 @@ BUCKETS, CHUNK = 1 << 20, 1 << 12
 SKETCH = 64
 #: Rows of one n-gram that are compared in one task; more are split into blocks.
 BLOCK = 50_000
+#: Times that every row is compared with a leader before the remaining pairs are compared.
+LEADER_TURNS = 2
 
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 IS_SPACE = np.array([b == 32 or 9 <= b <= 13 for b in range(256)])
@@ -118,26 +120,28 @@ def shared_ngrams(prefixes: DataFrame) -> DataFrame:
     return prefixes.repartition("gram").sortWithinPartitions("gram").mapInArrow(keep, prefixes.schema)
 
 
-def leader_pairs(grams: DataFrame) -> DataFrame:
-    """Each row paired with its gram's leader: the smallest set that its own size allows a link with. At most one pair a row."""
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lead = (None, 0, 0, 0)  # gram, id, n, at
-        for batch in batches:
-            a, b = [], []
-            for row in zip(*(x.tolist() for x in columns(batch, "gram", "id", "n", "at"))):
-                if row[0] != lead[0] or 4 * lead[2] < 3 * row[2]:
-                    lead = row
-                elif row[1] != lead[1] and 7 * min(row[2] - row[3], lead[2] - lead[3]) >= 3 * (row[2] + lead[2]):
-                    a.append(lead[1])
-                    b.append(row[1])
-            yield _pairs([np.array(a, np.int64)], [np.array(b, np.int64)])
+def placed(grams: DataFrame, found: DataFrame | None) -> DataFrame:
+    """``grams`` with each id's component in ``found`` (id, component); an id that isn't there is its own."""
+    if found is None:
+        return grams.withColumn("component", F.col("id"))
+    return grams.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
 
-    return grams.repartition("gram").sortWithinPartitions("gram", "n", "id").mapInArrow(pair, "a bigint, b bigint").distinct()
+def leader_pairs(rows: DataFrame, turn: int) -> DataFrame:
+    """Each row of ``placed`` paired with its gram's leader, if that is in another component: at most one pair a row.
+
+    In the first turn the leader is the id with most shared grams, as an original shares more with its altered copies
+    than they do with each other; in later turns it is any other.
+    """
+    rank = F.struct(F.col("degree") if turn == 0 else F.lit(0), F.xxhash64("id", F.lit(turn)))
+    leaders = rows.groupBy("gram").agg(F.max_by(F.struct("id", "n", "at", "component"), rank).alias("lead"))
+    both = rows.join(leaders, "gram").where("component <> lead.component")
+    rest, total = F.least(F.col("n") - F.col("at"), F.col("lead.n") - F.col("lead.at")), F.col("n") + F.col("lead.n")
+    return both.where(7 * rest >= 3 * total).select(F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")).distinct()
 
 
-def other_pairs(grams: DataFrame, found: DataFrame) -> DataFrame:
-    """All pairs of one gram that may be linked and lie in different components of ``found`` (id, component)."""
-    rows = written(grams.join(found, "id", "left").withColumn("component", F.coalesce("component", "id")), "placed-ngrams")
+def other_pairs(rows: DataFrame) -> DataFrame:
+    """All pairs of one gram that may be linked and lie in different components."""
     mixed = rows.groupBy("gram").agg(F.count("*").alias("rows"), F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low <> high").select("gram", F.ceil(F.col("rows") / BLOCK).cast("int").alias("blocks"))
     # every two blocks of a large group meet in a task of their own
@@ -222,7 +226,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id of every row: the smallest doc_id that its links reach.
 
     Documents with the same set are one class with one representative. Rows that share a prefix shingle are first
-    compared with one leader each, which joins most groups of copies; then every pair that may still link two groups is
+    compared with a leader each, which joins most groups of copies; then every pair that may still link two groups is
     compared, so no link is lost and no group of copies is expanded into all its pairs.
 
     Rows without words have no shingles and are their own component; those without a doc_id have none (null). Rows that
@@ -234,9 +238,16 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     firsts = filled.join(classes.select("n", "print", F.col("first").alias("doc_id")), ["n", "print", "doc_id"]).dropDuplicates(["n", "print", "doc_id"])
     prefixes = firsts.select(F.col("doc_id").alias("id"), "n", F.posexplode("prefix").alias("at", "gram")).select("gram", "id", "n", F.col("at").cast("bigint").alias("at"))
     grams = written(shared_ngrams(prefixes), "shared-ngrams")
-    compared = written(leader_pairs(grams), "leader-pairs")
-    links = written(verified(compared, signs, docs), "leader-links")
-    rest = other_pairs(grams, components(links)).join(compared, ["a", "b"], "left_anti")
+    grams = written(grams.join(grams.groupBy("id").agg(F.count("*").alias("degree")), "id"), "shared-ngrams")
+    rows, links, compared = placed(grams, None), None, None
+    for turn in range(LEADER_TURNS):
+        pairs = leader_pairs(rows, turn)
+        pairs = written(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "leader-pairs")
+        new = verified(pairs, signs, docs)
+        links = written(new if links is None else links.union(new), "leader-links")
+        compared = pairs if compared is None else compared.union(pairs)
+        rows = written(placed(grams, components(links)), "placed-ngrams")
+    rest = other_pairs(rows).join(compared, ["a", "b"], "left_anti")
     copies = filled.join(classes, ["n", "print"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     found = components(links.union(verified(rest, signs, docs)).union(copies))
     return signs.join(found, F.col("doc_id") == F.col("id"), "left").select(

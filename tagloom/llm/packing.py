@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.llm.common import documents
-from tagloom.llm.tokens import WordTokenizer, slices, tokenizer_path
+from tagloom.llm.tokens import shared_tokenizer, slices, tokenizer_path
 
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE = 4096
@@ -117,7 +117,7 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     A null or empty text is its end token alone. Rows that repeat a doc_id are packed one by one.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer)
+        words = shared_tokenizer(tokenizer)
         sentence_end = np.zeros(words.tokenizer.get_vocab_size(), bool)
         for mark in ".!?":
             sentence_end[words.tokenizer.encode(mark, add_special_tokens=False).ids[-1]] = True

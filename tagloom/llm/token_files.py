@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagloom.llm.common import documents
-from tagloom.llm.tokens import WordTokenizer, slices, tokenizer_path
+from tagloom.llm.tokens import shared_tokenizer, slices, tokenizer_path
 from tagloom.session import work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -97,7 +97,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str) -> None:
     plain_path = work_dir(spark, "plain-ids")
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, block = WordTokenizer(tokenizer), TaskContext.get().partitionId(), 0
+        words, part, block = shared_tokenizer(tokenizer), TaskContext.get().partitionId(), 0
         held: list[tuple[object, np.ndarray]] = []
         size = 0
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import cache
 
 import numpy as np
 
@@ -14,7 +15,7 @@ PIECES = {
     "word_bpe_49k.json": re.compile(f"[^{SPACE}]+"),
     "byte_bpe_50k.json": re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"),
 }
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 700_000
 CACHED_LENGTH = 64
 
 
@@ -40,20 +41,26 @@ class WordTokenizer:
     def encode(self, texts: list[str | None], end: int) -> list[np.ndarray]:
         """The ids of every text, followed by ``end``; a null text has only that."""
         split = [self.pieces(t or "") for t in texts]
-        if len(self.words) > CACHED_WORDS:
-            self.words = {}
-        cache = self.words
-        new = list({w for words in split for w in words if w not in cache})
+        if len(self.words) > CACHED_WORDS:  # the words of the texts at hand stay, frequent ones among them
+            self.words = {w: self.words[w] for words in split for w in words if w in self.words}
+        known = self.words
+        new = list({w for words in split for w in words if w not in known})
         own = dict(zip(new, (np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        cache.update(own)
+        known.update(own)
         tail = np.array([end], self.kind).tobytes()
-        found = [np.frombuffer(b"".join(map(cache.__getitem__, words)) + tail, self.kind) for words in split]
+        found = [np.frombuffer(b"".join(map(known.__getitem__, words)) + tail, self.kind) for words in split]
         for word in new:
             if len(word) > CACHED_LENGTH:
-                del cache[word]
+                del known[word]
         return found
 
 
+@cache
+def shared_tokenizer(path: str) -> WordTokenizer:
+    """One for each Python worker, so that its tasks go on with the same cache."""
+    return WordTokenizer(path)
+
+
 def slices(sizes: list[int], most: int) -> list[slice]:
     """Consecutive slices whose sizes add up to about ``most`` each, so that memory doesn't hang on the batch size."""
     cuts, total = [0], 0
