@@ -38,8 +38,9 @@ def shuffled_number(spark: SparkSession, number: Column, rows: int, seed: int) -
         return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start,
                            lambda x, _: F.when(x < rows, x).otherwise(permuted(x, high, low, seed)))
 
-    steps = 4
-    while high * low > rows and not spark.range(rows, high * low).where(walked(F.col("id"), steps) >= rows).isEmpty():
+    steps, outside = 4, high * low - rows
+    # numbers outside may lead to each other only; no row gets there, and no row's walk is longer than there are such numbers
+    while steps < outside and not spark.range(rows, high * low).where(walked(F.col("id"), steps) >= rows).isEmpty():
         steps *= 2
     once = permuted(number, high, low, seed)
     return F.when(once < rows, once).otherwise(walked(once, steps))
