@@ -94,5 +94,5 @@ def test_a_stop_within_a_batch_neither_loses_nor_repeats_sessions(spark, scratch
         sessions._emit(spark, state, out, rows, k, False, 4 * 86400)
     sessions._emit(spark, state, out, None, None, True, 4 * 86400)
     visits = spark.read.parquet(f"{out}/*").groupBy("guid").agg(F.count("*"), F.sum("page_visits")).collect()
-    # the last hit of "a" came more than four days late, after its session had closed
-    assert sorted(map(tuple, visits)) == [("a", 2, 3), ("b", 2, 2), ("c", 1, 1)]
+    # the hit from 2031 closes nothing early: the last hit of "a" still finds its session open
+    assert sorted(map(tuple, visits)) == [("a", 1, 3), ("b", 2, 2), ("c", 1, 1)]
