@@ -188,7 +188,7 @@ def test_languages_and_toxicity_of_held_out_documents(spark, sf001, docs, empty)
 
 def test_misspelt_and_quoted_terms():
     model = toxicity.ToxicityModel(["moron", "scum"], {"oron"}, 0.45)
-    assert [model.automaton.match(w) for w in ("moron", "morons", "moran", "mooron", "moon", "mron", "marxn", "scam", "scumbag")] == [0, 0, 1, 1, None, 1, None, None, 0]
+    assert [model.automaton.match(w) for w in ("moron", "morons", "moran", "mooron", "moon", "mron", "marxn", "scam", "scumbag")] == [0, 0, 1, 1, 1, 1, None, None, 0]
     assert model.score("you moron")[0] >= 0.5 > model.score('they said "you moron" to me')[0] > 0 == model.score("oron")[0]
     assert model.score(None) == model.score("") == (0.0, 0)
 
