@@ -140,6 +140,33 @@ def leader_pairs(rows: DataFrame, turn: int) -> DataFrame:
     return both.where(7 * rest >= 3 * total).select(F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")).distinct()
 
 
+def pairs_within_groups(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Pairs of one group (gram, p, q) that may be linked, of whole groups sorted by size n within each.
+
+    All groups advance together: each row meets its next neighbour, then the one after, until its group ends or the
+    sizes differ too much. Most groups have two or three rows, so that a turn for each group alone would cost most.
+    """
+    gram, p, q, ids, n, at, component, own = (rows[c].to_numpy() for c in ("gram", "p", "q", "id", "n", "at", "component", "own"))
+    starts = np.flatnonzero((gram[1:] != gram[:-1]) | (p[1:] != p[:-1]) | (q[1:] != q[:-1])) + 1
+    bounds = np.concatenate([[0], starts, [len(gram)]])
+    end = np.repeat(bounds[1:], np.diff(bounds))
+    left, step, a, b, size = np.arange(len(gram)), 0, [], [], 0
+    while len(left):
+        step += 1
+        left = left[left + step < end[left]]
+        left = left[3 * n[left + step] <= 4 * n[left]]
+        right = left + step
+        fits = overlap_possible(n[left], at[left], n[right], at[right]) & (component[left] != component[right])
+        fits &= (p[left] == q[left]) | (own[left] != own[right])
+        a.append(ids[left[fits]])
+        b.append(ids[right[fits]])
+        size += len(a[-1])
+        if size > 100_000:
+            yield _pairs(a, b)
+            a, b, size = [], [], 0
+    yield _pairs(a, b)
+
+
 def other_pairs(rows: DataFrame) -> DataFrame:
     """All pairs of one gram that may be linked and lie in different components."""
     mixed = rows.groupBy("gram").agg(F.count("*").alias("rows"), F.min("component").alias("low"), F.max("component").alias("high")) \
@@ -149,41 +176,24 @@ def other_pairs(rows: DataFrame) -> DataFrame:
         .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))) \
         .select("gram", "id", "n", "at", "component", "own", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"))
 
-    def compare(group: pa.Table) -> Iterator[pa.RecordBatch]:
-        ids, n, at, component, own = (group[c].to_numpy() for c in ("id", "n", "at", "component", "own"))
-        apart = group["p"][0] != group["q"][0]
-        last = np.searchsorted(n, n * 4 // 3, "right")
-        a, b, size = [], [], 0
-        for k in range(len(n) - 1):
-            rest = slice(k + 1, last[k])
-            fits = overlap_possible(n[k], at[k], n[rest], at[rest]) & (component[rest] != component[k])
-            if apart:
-                fits &= own[rest] != own[k]
-            b.append(ids[rest][fits])
-            a.append(np.full(len(b[-1]), ids[k]))
-            size += len(b[-1])
-            if size > 100_000:
-                yield _pairs(a, b)
-                a, b, size = [], [], 0
-        yield _pairs(a, b)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
+        held: list[pa.RecordBatch] = []  # the rows of the last group so far
         for batch in batches:
             if not batch.num_rows:
                 continue
             keys = np.stack(columns(batch, "gram", "p", "q"))
-            cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1).tolist(), batch.num_rows]
-            if held and [held[0][c][0].as_py() for c in ("gram", "p", "q")] != keys[:, 0].tolist():
-                yield from compare(pa.Table.from_batches(held))
-                held = []
-            for i, j in zip(cuts, cuts[1:]):
-                held.append(batch.slice(i, j - i))
-                if j < batch.num_rows:
-                    yield from compare(pa.Table.from_batches(held))
-                    held = []
+            starts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1
+            if len(starts):
+                cut = int(starts[-1])
+            elif held and [held[0][c][0].as_py() for c in ("gram", "p", "q")] == keys[:, 0].tolist():
+                held.append(batch)
+                continue
+            else:
+                cut = 0
+            yield from pairs_within_groups(pa.Table.from_batches([*held, batch.slice(0, cut)]))
+            held = [batch.slice(cut)]
         if held:
-            yield from compare(pa.Table.from_batches(held))
+            yield from pairs_within_groups(pa.Table.from_batches(held))
 
     return rows.repartition("gram", "p", "q").sortWithinPartitions("gram", "p", "q", "n", "id").mapInArrow(run, "a bigint, b bigint").distinct()
 

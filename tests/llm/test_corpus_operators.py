@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -205,3 +206,20 @@ def test_pipeline_stages_keep_columns(spark, docs, tmp_path):
     kept = {r["doc_id"] for r in rows.collect()}
     assert {0, 1, 2, None} <= kept and not kept & {12, 13, 16, 17, 18, TEXTS.index(next(t for t in TEXTS if t and ITEM in t))}
     assert corpus_pipeline.run(spark, root).select("doc_id").distinct().count() == len(kept)
+
+
+def test_pairs_within_groups_equal_all_pairs():
+    draw = np.random.default_rng(5)
+    rows = {"gram": draw.integers(0, 60, 700), "id": np.arange(700), "n": draw.integers(1, 40, 700), "component": draw.integers(0, 9, 700)}
+    rows |= {"at": draw.integers(0, rows["n"] // 4 + 1), "own": rows["id"] % 2, "p": np.where(rows["gram"] % 3, 0, rows["id"] % 2), "q": rows["gram"] % 3 * 0 + 1}
+    table = pa.table(rows).sort_by([(c, "ascending") for c in ("gram", "p", "q", "n", "id")])
+    got = sorted(tuple(r.values()) for batch in near_duplicates.pairs_within_groups(table) for r in batch.to_pylist())
+    all_rows, expected = table.to_pylist(), []
+    for k, x in enumerate(all_rows):
+        for y in all_rows[k + 1:]:
+            together = (x["gram"], x["p"], x["q"]) == (y["gram"], y["p"], y["q"]) and x["component"] != y["component"]
+            apart = x["p"] == x["q"] or x["own"] != y["own"]
+            rest = min(x["n"] - x["at"], y["n"] - y["at"])
+            if together and apart and 4 * min(x["n"], y["n"]) >= 3 * max(x["n"], y["n"]) and 7 * rest >= 3 * (x["n"] + y["n"]):
+                expected.append((min(x["id"], y["id"]), max(x["id"], y["id"])))
+    assert got == sorted(expected) and got
