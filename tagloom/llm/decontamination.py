@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tagloom.llm.common import documents, fold_shifted, let, text_hash, written
 from tagloom.sources.tables import broadcast_if_small, read_table
 
-#: Each seed compares six words out of nine: the pairs that start at these positions. A word exchanged elsewhere hides nothing.
-PAIRS_AT = ((0, 3, 7), (0, 4, 7))
+#: Each seed compares six words: those at the positions given by three pairs. A word exchanged elsewhere hides nothing.
+#: For every n, one of them leaves a remainder modulo n free, so a passage with each n-th word exchanged is found.
+#: The keys are the distance of a pair's two words, the values where the pairs of each seed start.
+PAIRS_AT = {1: ((0, 3, 7), (0, 4, 7), (0, 2, 5), (0, 3, 6)), 2: ((0, 4, 8),)}
 SPAN = 9
 MIN_ITEM_WORDS = 5
 
@@ -25,8 +27,11 @@ def with_seeds(df: DataFrame, words: str, short: list[int]) -> DataFrame:
     def cut(seeds: Column, span: int) -> Column:
         return F.slice(seeds, F.lit(1), F.greatest(F.size(words) - span + 1, F.lit(0)))
 
-    pairs = fold_shifted(F.col(words), (0, 1))
-    kinds = let(pairs, lambda p: F.array(*[cut(fold_shifted(p, at), SPAN) for at in PAIRS_AT]))
+    def spaced(apart: int) -> Column:
+        return let(fold_shifted(F.col(words), (0, apart)), lambda p: F.array(
+            *[cut(fold_shifted(p, at), at[-1] + apart + 1) for at in PAIRS_AT[apart]]))
+
+    kinds = F.concat(*[spaced(apart) for apart in PAIRS_AT])
     if short:
         kinds = F.concat(kinds, F.array(*[cut(fold_shifted(F.col(words), tuple(range(n))), n) for n in short]))
     rest = [c for c in df.columns if c != words]
@@ -38,8 +43,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_share: float =
 
     The seeds of both sides are joined; each hit lines the item up with the document, and around the hits the equal
     words are counted. A pair is reported if they are at least ``min_share`` of the item's words, or ``enough_words``.
-    Since a seed looks at six of nine words, single words may be exchanged, and since every line-up of a pair counts
-    together, words may be left out or put in.
+    Since a seed looks at six words with gaps between them, words may be exchanged, also every second one, and since
+    every line-up of a pair counts together, words may be left out or put in.
 
     An item of 5 to 8 words is sought as a whole; one with fewer words, or null, never matches. Documents that are
     null or empty match nothing. Rows that repeat a doc_id are told apart by ``text_hash``.

@@ -147,6 +147,19 @@ def test_benchmark_passages_with_an_exchanged_word(spark, docs, empty):
     assert decontamination.find_contamination(docs, bench.limit(0)).count() == 0
 
 
+def test_benchmark_passages_with_every_nth_word_exchanged(spark):
+    item, short = prose(30), prose(9)
+
+    def exchanged(text, places):
+        return " ".join("other" if k in places else w for k, w in enumerate(text.split()))
+
+    texts = [exchanged(item, range(first, 30, n)) for n in range(2, 8) for first in range(n)] + [exchanged(short, {k}) for k in range(9)]
+    changed = spark.createDataFrame([(k, f"{prose(20)} {t} {prose(20)}") for k, t in enumerate(texts)], "doc_id int, text string")
+    bench = spark.createDataFrame([(1, item), (2, short)], "item_id int, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in decontamination.find_contamination(changed, bench).collect()}
+    assert got == {(k, 1 if k < 27 else 2) for k in range(len(texts))}
+
+
 def test_pseudonyms_keep_format_and_links(docs, empty):
     own = pseudonyms.Pseudonyms("key")
     text, kinds = own.replace(TEXTS[-1])
