@@ -11,6 +11,10 @@ SYMBOLS = r"[#*$%&|<>]+"
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
+MAX_SYMBOLS_PERCENT = 10
+MAX_DUP_LINES_PERCENT = 50
+#: Mean length of the words of a text that is written in sentences.
+WORD_CHARS = (3, 10)
 
 
 def repeated_words(words: Column) -> Column:
@@ -37,7 +41,11 @@ def repeated_words(words: Column) -> Column:
 
 
 def rule_counts(docs: DataFrame) -> DataFrame:
-    """What the rules count in each document, and whether the document fails them (``base_failed``)."""
+    """What the rules count in each document, and whether the document fails them.
+
+    ``base_failed`` goes by the number of words and by repeated words; ``failed`` also by symbols, the words' mean
+    length and repeated lines.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select("doc_id", F.col("source").alias("host"), text.alias("text"),
                        F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "").alias("words"))
@@ -46,10 +54,14 @@ def rule_counts(docs: DataFrame) -> DataFrame:
         "doc_id", "host", F.size("words").cast("bigint").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
         (F.char_length("text") - F.char_length(F.regexp_replace("text", SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
-        let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines"),
+        let(lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("distinct"))).alias("lines"),
         repeated_words(F.col("words")).alias("n_repeat_words"))
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return counts.withColumn("base_failed", failed)
+    counts = counts.withColumn("n_dup_lines", (F.col("lines.n") - F.col("lines.distinct")).cast("bigint"))
+    base = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    more = (100 * F.col("n_symbols") > MAX_SYMBOLS_PERCENT * F.col("n_words")) \
+        | ~F.col("word_chars").between(WORD_CHARS[0] * F.col("n_words"), WORD_CHARS[1] * F.col("n_words")) \
+        | (100 * F.col("n_dup_lines") > MAX_DUP_LINES_PERCENT * F.col("lines.n"))
+    return counts.withColumn("base_failed", base).withColumn("failed", base | more).drop("lines")
 
 
 def host_rates(counts: DataFrame) -> DataFrame:
@@ -59,7 +71,7 @@ def host_rates(counts: DataFrame) -> DataFrame:
     beyond what their document counts explain, the weaker the prior. A host with few documents therefore stays near
     the corpus rate, whatever happened to them.
     """
-    hosts = counts.groupBy("host").agg(F.count("*").alias("documents"), F.sum(F.col("base_failed").cast("bigint")).alias("failures"))
+    hosts = counts.groupBy("host").agg(F.count("*").alias("documents"), F.sum(F.col("failed").cast("bigint")).alias("failures"))
     rate = F.col("failures") / F.col("documents")
     moments = hosts.agg(
         F.sum("documents").alias("n"), (F.sum("failures") / F.sum("documents")).alias("mean"), F.count("*").alias("hosts"),
@@ -78,7 +90,7 @@ def host_rates(counts: DataFrame) -> DataFrame:
 def judge_documents(docs: DataFrame, max_host_rate: float = 0.5) -> DataFrame:
     """The rules' counts of every document, with the verdict on its host joined back.
 
-    A document is kept if it passes the rules itself and its host's shrunk failure rate is at most ``max_host_rate``.
+    A document is kept if it passes all rules itself and its host's shrunk failure rate is at most ``max_host_rate``.
     The host is the column ``source``; rows without one count as one host. A null or empty text has no words and
     fails. Rows that repeat a doc_id are judged one by one.
     """
@@ -86,7 +98,7 @@ def judge_documents(docs: DataFrame, max_host_rate: float = 0.5) -> DataFrame:
     rates = host_rates(counts).withColumnRenamed("host", "rated")
     return counts.join(rates, F.col("host").eqNullSafe(F.col("rated")), "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & (F.col("host_rate") <= max_host_rate)).alias("kept"), "host", "host_rate")
+        (~F.col("failed") & (F.col("host_rate") <= max_host_rate)).alias("kept"), "host", "host_rate")
 
 
 def judge_quality(spark: SparkSession, root: str) -> DataFrame:
