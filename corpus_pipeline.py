@@ -22,9 +22,18 @@ PSEUDONYM_KEY = "corpus"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Without the documents whose language can't be told: those without a text or without a letter in it."""
-    found = identify(docs, fit_languages(docs))
-    return keep_marked(docs, found.where(F.col("lang_pred") == UNDETERMINED), "left_anti")
+    """Without the documents whose language can't be told.
+
+    Those are texts without a letter, and texts without a ``lang`` for which the prediction is less sure than for all
+    but a thousandth of the texts with one. If no document has a ``lang`` to learn from, all with a letter stay.
+    """
+    model = fit_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = written(identify(docs, model), "languages")
+    least = found.where(F.col("lang").isNotNull() & (F.col("lang_pred") != UNDETERMINED)).approxQuantile("score", [0.001], 0.0001)[0]
+    unsure = F.col("lang").isNull() & (F.col("score") < least)
+    return keep_marked(docs, found.where((F.col("lang_pred") == UNDETERMINED) | unsure), "left_anti")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -107,7 +107,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 500) -> LanguageModel
 
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """doc_id, text_hash, lang_pred and score of every row, from its whole text alone.
+    """doc_id, text_hash, lang, lang_pred and score of every row; the last two come from its whole text alone.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if there was nothing to learn from.
     """
@@ -118,11 +118,11 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
             found = [(UNDETERMINED, 0.0) if shared.value is None or (x := features(t)) is None else shared.value.predict(x)
                      for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text_hash"], pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
-                ["doc_id", "text_hash", "lang_pred", "score"])
+                [batch["doc_id"], batch["text_hash"], batch["lang"], pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
+                ["doc_id", "text_hash", "lang", "lang_pred", "score"])
 
-    rows = docs.select("doc_id", text_hash().alias("text_hash"), "text")
-    return rows.mapInArrow(predict, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, text_hash bigint, lang_pred string, score double")
+    rows = docs.select("doc_id", text_hash().alias("text_hash"), "lang", "text")
+    return rows.mapInArrow(predict, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, text_hash bigint, lang string, lang_pred string, score double")
 
 
 def identify_languages(spark: SparkSession, root: str) -> DataFrame:
