@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -21,6 +22,10 @@ FUZZY_LETTERS = 5
 QUOTED_WEIGHT = 0.25
 QUOTED = re.compile(r"\"[^\"\n]{1,300}\"|“[^”\n]{1,300}”|«[^»\n]{1,300}»|„[^“”\n]{1,300}[“”]")
 CACHED_WORDS = 1_000_000
+#: What is left of the chance that a text is clean after a match of weight 1.
+CLEAN_LEFT = 0.3
+#: What a misspelt term weighs as long as no labelled text tells, and how many texts that assumption counts for.
+FUZZY_WEIGHT, FUZZY_TEXTS = 0.45, 10
 
 
 class LexiconAutomaton:
@@ -106,7 +111,7 @@ class ToxicityModel:
                     q += 1
                 total += w * (QUOTED_WEIGHT if q < len(quotes) and quotes[q][0] <= m.start() else 1.0)
                 count += 1
-        return 1 - 0.3**total, count
+        return 1 - CLEAN_LEFT**total, count
 
 
 def learn_lexicon(labelled: DataFrame, min_precision: float = 0.95, min_share: float = 0.01) -> tuple[list[str], int]:
@@ -146,6 +151,18 @@ def learn_lexicon(labelled: DataFrame, min_precision: float = 0.95, min_share: f
     return sorted(t for t in terms if not any(t[:k] in terms for k in range(STEM_LENGTHS[0], len(t)))), texts
 
 
+def learn_fuzzy_weight(found: list[tuple[list[str], int, bool]]) -> float:
+    """What a misspelt term weighs, from texts that hold one: (its words near a term, toxic, whether a term stands there as well).
+
+    Only texts without a properly spelt term tell. The weight makes the score of a single match the share of toxic ones
+    among them. A word that another clean text uses doesn't count, as it won't match either.
+    """
+    clean = Counter(w for near, toxic, _ in found if not toxic for w in near)
+    alone = [toxic for near, toxic, plain in found if not plain and any(clean[w] == (0 if toxic else 1) for w in near)]
+    share = (sum(alone) + FUZZY_TEXTS * (1 - CLEAN_LEFT**FUZZY_WEIGHT)) / (len(alone) + FUZZY_TEXTS)
+    return min(1.0, math.log(1 - share) / math.log(CLEAN_LEFT))
+
+
 def fit_toxicity(labelled: DataFrame, per_label: int = 4000) -> ToxicityModel:
     """Learn from about ``per_label`` toxic and as many clean rows (doc_id, text, toxic)."""
     rows = labelled.where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1)).select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
@@ -163,9 +180,9 @@ def fit_toxicity(labelled: DataFrame, per_label: int = 4000) -> ToxicityModel:
             yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.list_(pa.string())), pa.array([f[1] for f in found], pa.int32()),
                                               pa.array([f[2] for f in found], pa.bool_())], ["near", "toxic", "plain"])
 
-    found = rows.mapInArrow(misspelt, "near array<string>, toxic int, plain boolean")
-    known = {r["word"] for r in found.where("toxic = 0").select(F.explode("near").alias("word")).distinct().collect()}
-    return ToxicityModel(terms, known, fuzzy_weight=0.45)
+    found = [tuple(r) for r in rows.mapInArrow(misspelt, "near array<string>, toxic int, plain boolean").collect()]
+    known = {w for near, toxic, _ in found if not toxic for w in near}
+    return ToxicityModel(terms, known, learn_fuzzy_weight(found))
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
