@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from calendar import monthrange
 from collections.abc import Callable, Iterator
 from datetime import date, timedelta
@@ -19,15 +20,28 @@ ROUNDS = 8
 CACHED_VALUES = 200_000
 FIRST_DAY, DAYS = date(1900, 1, 1), 73_414  # to the end of 2100
 
+#: Days after the twelfth, as a date that can only be read day first has one.
+LATE_DAYS = [k for k in range(DAYS) if (FIRST_DAY + timedelta(k)).day > 12]
+#: Countries by the length of their bank account numbers (IBAN).
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC", 32: "LC",
+}
+IBAN = "|".join(rf"(?:{codes.replace(' ', '|')})\d\d(?:[ ]?[A-Z0-9]){{{n - 4}}}" for n, codes in IBAN_LENGTHS.items())
+
 VALUES = re.compile(r"""
     (?P<email>(?<![\w.+-])[A-Za-z0-9][\w.+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})
   | (?P<secret>(?<=[\"'=:\s])(?<![0-9A-Fa-f])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Fa-f]))
   | (?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))
   | (?P<date>(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![./-]?\d))
   | (?P<phone>\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)
-        |\+(?!1\D)\d{1,3}[ ]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,5}){1,4}(?!\d|\.\d))
+        |\+(?!1\D)\d{1,3}[ ]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,5}){1,4}(?!\d|\.\d)
+        |(?<![\w+./-])(?:1[ .-])?(?:\([2-9]\d\d\)[ ]?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?![.-]?\d)
+        |(?<![\w+./-])(?:0[1-9](?:[ .]\d\d){4}|(?:\(0[1-9]\d{1,3}\)[ ]?|0[1-9]\d{1,3}[ /-])\d{3,8}(?:[ -]\d{3,5})?)(?![.-]?\d))
+  | (?P<iban>(?<![A-Za-z0-9])(?=[A-Z]{2}\d\d)(?:""" + IBAN + r""")(?![A-Za-z0-9]))
   | (?P<social>(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\d-]))
-  | (?P<card>(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d))
+  | (?P<card>(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d))
 """, re.VERBOSE)
 NAMED = re.compile(r"(?:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key|private[_-]?key)[\"']?\s*[=:]\s*[\"']?$", re.IGNORECASE)
 
@@ -73,6 +87,17 @@ def luhn_digit(payload: str) -> str:
     return str(-total % 10)
 
 
+def iban_check(country: str, own: str) -> str:
+    """The two check digits of a bank account number."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in f'{own}{country}00')) % 97:02}"
+
+
+def refilled(value: str, characters: str) -> str:
+    """``value`` with its letters and digits exchanged for ``characters``, one by one."""
+    new = iter(characters)
+    return "".join(next(new) if c.isalnum() else c for c in value)
+
+
 class Pseudonyms:
     """Finds validated personal values in a text and replaces each by its pseudonym, which equal values share."""
 
@@ -106,9 +131,26 @@ class Pseudonyms:
     def secret(self, value: str) -> str:
         return self.characters("secret", value, hexadecimal=True)
 
-    def phone(self, value: str) -> str:
-        country = re.match(r"\+\d{1,3}(?=\D)|\+\d", value).group()
-        return country + self.characters("phone", value[len(country):])
+    def phone(self, value: str) -> str | None:
+        if value[0] == "+":
+            kept = re.match(r"\+\d{1,3}(?=\D)|\+\d", value).group()
+            return kept + self.characters("phone", value[len(kept):])
+        digits = re.sub(r"\D", "", value)
+        if digits[0] == "0":
+            kept = re.match(r"\(?0\d", value).group()
+            return kept + self.characters("phone", value[len(kept):]) if 9 <= len(digits) <= 12 else None
+        # area and exchange start with 2 to 9
+        area, exchange, line = int(digits[-10:-7]) - 200, int(digits[-7:-4]) - 200, int(digits[-4:])
+        number, line = divmod(self.permuted("phone", (area * 800 + exchange) * 10_000 + line, 800 * 800 * 10_000), 10_000)
+        return refilled(value, f"{digits[:-10]}{number // 800 + 200}{number % 800 + 200}{line:04}")
+
+    def iban(self, value: str) -> str | None:
+        plain = value.replace(" ", "")
+        country, own = plain[:2], plain[4:]
+        if iban_check(country, own) != plain[2:4]:
+            return None
+        own = self.characters(f"iban:{country}", own)
+        return refilled(value, country + iban_check(country, own) + own)
 
     def ip(self, value: str) -> str | None:
         octets = [int(x) for x in value.split(".")]
@@ -129,16 +171,19 @@ class Pseudonyms:
         if luhn_digit(digits[:-1]) != digits[-1] or len(set(digits)) == 1:
             return None
         payload = str(self.permuted("card", int(digits[:-1]), 10 ** (len(digits) - 1))).zfill(len(digits) - 1)
-        new = iter(payload + luhn_digit(payload))
-        return "".join(next(new) if c.isdigit() else c for c in value)
+        return refilled(value, payload + luhn_digit(payload))
 
     def date(self, value: str) -> str | None:
         mark = re.search(r"\D", value).group()
         parts = [int(x) for x in value.split(mark)]
         order = {"-": (0, 1, 2), ".": (2, 1, 0), "/": (2, 0, 1)}[mark]
-        year, month, day = (parts[k] for k in order)
+        day_first = mark == "/" and parts[0] > 12
+        year, month, day = (parts[k] for k in ((2, 1, 0) if day_first else order))
         if not (1900 <= year <= 2100 and 1 <= month <= 12 and 1 <= day <= monthrange(year, month)[1]):
             return None
+        if day_first:  # the pseudonym can't be read month first either
+            k = bisect_left(LATE_DAYS, (date(year, month, day) - FIRST_DAY).days)
+            return (FIRST_DAY + timedelta(LATE_DAYS[self.permuted("late date", k, len(LATE_DAYS))])).strftime("%d/%m/%Y")
         new = FIRST_DAY + timedelta(self.permuted("date", (date(year, month, day) - FIRST_DAY).days, DAYS))
         return new.strftime({"-": "%Y-%m-%d", ".": "%d.%m.%Y", "/": "%m/%d/%Y"}[mark])
 
@@ -168,8 +213,8 @@ class Pseudonyms:
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with pseudonyms in ``text`` and all other columns as they were; rows keep their number and order.
 
-    Replaced are e-mail addresses (the name before the @), phone numbers with a country code, IPv4 addresses, card
-    numbers with a right check digit, social security numbers, calendar dates from 1900 to 2100, and hexadecimal
+    Replaced are e-mail addresses (the name before the @), phone numbers with a country code, an area code or a leading 0,
+    IPv4 addresses, card and bank account numbers (IBAN) with right check digits, social security numbers, calendar dates from 1900 to 2100, and hexadecimal
     secrets behind a name such as token. Numbers that fail their validation stay. A pseudonym is valid in the same
     format, never equals its value, and with the same ``key`` is the same in every document and run. A null or empty
     text stays as it is.
