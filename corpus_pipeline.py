@@ -39,12 +39,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest doc_id.
 
-    Of rows that repeat that doc_id, one stays. Rows without a doc_id stay, as they are in no group.
+    Rows that repeat a doc_id with another text are documents of their own; of rows equal in both, one stays. Rows
+    without a doc_id stay, as they are in no group.
     """
-    groups = group_near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.union(docs.where(F.col("doc_id").isNull()))
+    first = group_near_duplicates(docs).where("first and doc_id is not null").select("doc_id", "text_hash").distinct()
+    named = keep_marked(docs, first, "left_semi").withColumn("text_hash", text_hash()).dropDuplicates(["doc_id", "text_hash"])
+    return named.drop("text_hash").union(docs.where(F.col("doc_id").isNull()))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm.common import documents, written
+from tagloom.llm.common import documents, text_hash, written
 from tagloom.llm.components import components
 from tagloom.llm.hashing import Substrings, mix
 from tagloom.llm.runs import Repeated, columns
@@ -73,7 +73,7 @@ def bucket_counts(docs: DataFrame) -> np.ndarray:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """Of each document: size of its set, a fingerprint, the prefix of its rarest shingles, and the sizes of the set's parts.
+    """Of each row, numbered by ``id``: size of its set, a fingerprint, the prefix of its rarest shingles, and the sizes of the set's parts.
 
     Two sets of similarity 0.75 share a quarter at most of the smaller one's shingles less than all, so they share one
     within the first n - ceil(0.75 n) + 1 of both, in any order common to all documents. Rarest first keeps groups small.
@@ -91,11 +91,13 @@ def signatures(docs: DataFrame) -> DataFrame:
                 prints.append(_bytes(np.array([own.sum(), mix(own).sum()], np.uint64)))
                 prefixes.append(own[rare].view(np.int64))
                 sketches.append(np.bincount((own & np.uint64(SKETCH - 1)).astype(np.int64), minlength=SKETCH).astype("<u4").tobytes())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
                                               pa.array(prefixes, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
-                                             ["doc_id", "n", "print", "prefix", "sketch"])
+                                             ["doc_id", "text_hash", "n", "print", "prefix", "sketch"])
 
-    return written(docs.select("doc_id", "text").mapInArrow(describe, "doc_id bigint, n bigint, print binary, prefix array<bigint>, sketch binary"), "signatures")
+    found = docs.select("doc_id", text_hash().alias("text_hash"), "text").mapInArrow(
+        describe, "doc_id bigint, text_hash bigint, n bigint, print binary, prefix array<bigint>, sketch binary")
+    return written(found.withColumn("id", F.monotonically_increasing_id()), "signatures")
 
 
 def overlap_possible(n: np.ndarray, at: np.ndarray, other_n: np.ndarray, other_at: np.ndarray) -> np.ndarray:
@@ -200,11 +202,11 @@ def other_pairs(rows: DataFrame) -> DataFrame:
 
 def verified(pairs: DataFrame, signs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose similarity is at least 0.75: first by the sizes of the sets' parts, then by the sets themselves."""
-    sketches = signs.select("doc_id", "n", "sketch")
+    sketches = signs.select("id", "n", "sketch")
 
     def both_sides(frame: DataFrame, side: DataFrame, *names: str) -> DataFrame:
         for end in ("a", "b"):
-            frame = frame.join(side.select(F.col("doc_id").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in names]), end)
+            frame = frame.join(side.select(F.col("id").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in names]), end)
         return frame
 
     def overlap_at_least(kind: str, names: tuple[str, str], overlap):
@@ -219,34 +221,38 @@ def verified(pairs: DataFrame, signs: DataFrame, docs: DataFrame) -> DataFrame:
     possible = both_sides(pairs, sketches, "n", "sketch").mapInArrow(
         overlap_at_least("<u4", ("sketch_a", "sketch_b"), lambda p, q: int(np.minimum(p, q).sum())), "a bigint, b bigint")
     possible = written(possible, "possible-pairs")
-    ids = possible.select(F.col("a").alias("doc_id")).union(possible.select("b")).distinct()
+    ids = possible.select(F.col("a").alias("id")).union(possible.select("b")).distinct()
+    keys = signs.select("id", "doc_id", "text_hash").join(broadcast_if_small(ids, 1_000_000), "id", "left_semi")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = [shingles(t) for t in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(map(len, own), pa.int64()), pa.array(map(_bytes, own), pa.binary())], ["doc_id", "n", "grams"])
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(map(len, own), pa.int64()), pa.array(map(_bytes, own), pa.binary())], ["id", "n", "grams"])
 
-    wanted = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(broadcast_if_small(ids, 1_000_000), "doc_id", "left_semi")
-    wanted = written(wanted.mapInArrow(sets, "doc_id bigint, n bigint, grams binary"), "shingle-sets")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash().alias("text_hash"), "text")
+    wanted = texts.join(broadcast_if_small(written(keys, "wanted-rows"), 1_000_000), ["doc_id", "text_hash"]).select("id", "text")
+    wanted = written(wanted.mapInArrow(sets, "id bigint, n bigint, grams binary"), "shingle-sets")
     return both_sides(possible, wanted, "n", "grams").mapInArrow(
         overlap_at_least("<u8", ("grams_a", "grams_b"), lambda p, q: len(np.intersect1d(p, q, assume_unique=True))), "a bigint, b bigint").distinct()
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and component_id of every row: the smallest doc_id that its links reach.
+    """doc_id, text_hash, n_shingles and component_id of every row: the smallest doc_id that its links reach.
+
+    ``first`` marks the row that stands for its group, the one with the smallest doc_id and text_hash, and its copies.
 
     Documents with the same set are one class with one representative. Rows that share a prefix shingle are first
     compared with a leader each, which joins most groups of copies; then every pair that may still link two groups is
     compared, so no link is lost and no group of copies is expanded into all its pairs.
 
     Rows without words have no shingles and are their own component; those without a doc_id have none (null). Rows that
-    repeat a doc_id are in one component.
+    repeat a doc_id with other texts are documents of their own.
     """
     signs = signatures(docs)
     filled = signs.where("n > 0 and doc_id is not null")
-    classes = written(filled.groupBy("n", "print").agg(F.min("doc_id").alias("first")), "classes")
-    firsts = filled.join(classes.select("n", "print", F.col("first").alias("doc_id")), ["n", "print", "doc_id"]).dropDuplicates(["n", "print", "doc_id"])
-    prefixes = firsts.select(F.col("doc_id").alias("id"), "n", F.posexplode("prefix").alias("at", "gram")).select("gram", "id", "n", F.col("at").cast("bigint").alias("at"))
+    classes = written(filled.groupBy("n", "print").agg(F.min("id").alias("first")), "classes")
+    firsts = filled.join(classes.select("n", "print", F.col("first").alias("id")), ["n", "print", "id"])
+    prefixes = firsts.select("id", "n", F.posexplode("prefix").alias("at", "gram")).select("gram", "id", "n", F.col("at").cast("bigint").alias("at"))
     grams = written(shared_ngrams(prefixes), "shared-ngrams")
     grams = written(grams.join(grams.groupBy("id").agg(F.count("*").alias("degree")), "id"), "shared-ngrams")
     rows, links, compared = placed(grams, None), None, None
@@ -258,12 +264,16 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         compared = pairs if compared is None else compared.union(pairs)
         rows = written(placed(grams, components(links)), "placed-ngrams")
     rest = other_pairs(rows).join(compared, ["a", "b"], "left_anti")
-    copies = filled.join(classes, ["n", "print"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    copies = filled.join(classes, ["n", "print"]).select(F.col("id").alias("a"), F.col("first").alias("b"))
     found = components(links.union(verified(rest, signs, docs)).union(copies))
-    return signs.join(found, F.col("doc_id") == F.col("id"), "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
+    rows = written(signs.select("id", "doc_id", "text_hash", "n").join(found, "id", "left")
+                   .withColumn("component", F.coalesce("component", "id")), "components")
+    leads = rows.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("lead"))
+    return rows.join(leads, "component").select(
+        "doc_id", "text_hash", F.col("n").alias("n_shingles"), F.col("lead.doc_id").alias("component_id"),
+        (F.struct("doc_id", "text_hash") == F.col("lead")).alias("first"))
 
 
 def group_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Shingle count and near-duplicate group of every document."""
-    return group_near_duplicates(documents(spark, root))
+    return group_near_duplicates(documents(spark, root)).select("doc_id", "n_shingles", "component_id")
