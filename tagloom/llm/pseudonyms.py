@@ -11,8 +11,8 @@ from collections.abc import Callable, Iterator
 from datetime import date, timedelta
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from tagloom.llm.common import documents
 
@@ -232,20 +232,22 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
 
 def replaced_documents(docs: DataFrame, key: str) -> DataFrame:
-    """Of the documents that hold personal data: doc_id, the text with pseudonyms, how many values were replaced, and their kinds."""
+    """``docs`` as from ``pseudonymize``, with how many values were replaced in each row (``n_values``), and their ``kinds``."""
+    names = docs.columns
+    schema = StructType([*docs.schema.fields, StructField("n_values", LongType()), StructField("kinds", ArrayType(StringType()))])
+
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Pseudonyms(key)
         for batch in batches:
             found = [own.replace(t) for t in batch["text"].to_pylist()]
+            texts = pa.array([f[0] for f in found], batch.schema.field("text").type)
             yield pa.RecordBatch.from_arrays([
-                batch["doc_id"], pa.array([f[0] for f in found], pa.string()), pa.array([len(f[1]) for f in found], pa.int64()),
-                pa.array([sorted(set(f[1])) for f in found], pa.list_(pa.string()))], ["doc_id", "text", "n_values", "kinds"]) \
-                .filter(pc.greater(pa.array([len(f[1]) for f in found], pa.int64()), 0))
+                *[texts if c == "text" else batch[c] for c in names], pa.array([len(f[1]) for f in found], pa.int64()),
+                pa.array([sorted(set(f[1])) for f in found], pa.list_(pa.string()))], [*names, "n_values", "kinds"])
 
-    rows = docs.select("doc_id", "text")
-    return rows.mapInArrow(replace, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, text string, n_values bigint, kinds array<string>")
+    return docs.mapInArrow(replace, schema)
 
 
 def pseudonymize_corpus(spark: SparkSession, root: str, key: str = "corpus") -> DataFrame:
-    """The documents that hold personal data, with pseudonyms in its place."""
+    """All documents, with pseudonyms in place of personal data."""
     return replaced_documents(documents(spark, root), key)

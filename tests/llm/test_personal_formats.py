@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tagloom.llm.pseudonyms import Pseudonyms, iban_check, luhn_digit
+from tagloom.llm.pseudonyms import Pseudonyms, iban_check, luhn_digit, replaced_documents
 
 
 @pytest.mark.parametrize("kind, value", [
@@ -25,3 +25,9 @@ def test_value_gets_a_pseudonym_of_its_format(kind, value):
 @pytest.mark.parametrize("text", ["DE88 3704 0044 0532 0130 00", "3782 822463 10006", "31/13/2020", "31/02/2020", "012-3456", "112-555-0199"])
 def test_invalid_numbers_stay(text):
     assert Pseudonyms("key").replace(text) == (text, [])
+
+
+def test_documents_without_personal_data_are_returned_too(spark):
+    docs = spark.createDataFrame([(1, "Call (212) 555-0199", "en"), (2, "nothing here", "en"), (3, None, None)], "doc_id int, text string, lang string")
+    got = {r["doc_id"]: r for r in replaced_documents(docs, "key").collect()}
+    assert got[1]["kinds"] == ["phone"] and tuple(got[2]) == (2, "nothing here", "en", 0, []) and tuple(got[3]) == (3, None, None, 0, [])
