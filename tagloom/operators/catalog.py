@@ -77,8 +77,8 @@ def typed_rules(catalog: DataFrame) -> DataFrame:
     )
 
 
-def load_dimensions(catalog: DataFrame) -> dict[str, Dimension]:
-    """Every live dimension by normalised name, with its live values: two small collects."""
+def live_dimensions(catalog: DataFrame) -> list[Dimension]:
+    """Every live dimension with its live values, by id: two small collects."""
     dims = (
         catalog.where((F.col("state") == LIVE) & (F.col("level") == DIMENSION_LEVEL))
         .select("id", F.trim("name").alias("name")).limit(MAX_VALUES + 1).collect()
@@ -95,20 +95,22 @@ def load_dimensions(catalog: DataFrame) -> dict[str, Dimension]:
     by_dim: dict[int, list] = {}
     for r in rows:
         by_dim.setdefault(r["dimension_id"], []).append(r)
-    out: dict[str, Dimension] = {}
+    out = []
     for d in sorted(dims, key=lambda d: d["id"]):
-        key = (d["name"] or "").lower()
-        if key in out:
-            continue
         values = tuple(
             RuleValue(r["tag_id"], r["ordinal"], r["rule"] or "", r["kind"],
                       Decimal(r["lo"]) if r["lo"] else None, Decimal(r["hi"]) if r["hi"] else None)
             for r in sorted(by_dim.get(d["id"], []), key=lambda r: (r["ordinal"], r["tag_id"]))
         )
-        out[key] = Dimension(d["id"], d["name"], values)
+        out.append(Dimension(d["id"], d["name"], values))
     return out
 
 
+def load_dimensions(catalog: DataFrame) -> dict[str, Dimension]:
+    """Every live dimension by normalised name; of equal names the smallest id counts."""
+    return {(d.name or "").lower(): d for d in reversed(live_dimensions(catalog))}
+
+
 def find_dimension(catalog: DataFrame, name: str) -> Dimension:
     """The live level-4 dimension called ``name`` (trimmed, any case), with its live values."""
     dims = load_dimensions(catalog)

@@ -191,3 +191,13 @@ def constant_rows(spark, rows: list[tuple], schema: str) -> DataFrame:
 def repeat_row(spark, values: dict, n: int) -> DataFrame:
     """``n`` copies of one row, generated on the executors."""
     return spark.range(n).select(*[F.lit(v).alias(k) for k, v in values.items()])
+
+
+def spread_left_join(rows: DataFrame, lookup: DataFrame, key: str, row_id: str, spread: int = 16) -> DataFrame:
+    """Left join with a narrow ``lookup`` of unique keys, where a few keys (or null) hold a large share of ``rows``.
+
+    The rows of each key are dealt over ``spread`` tasks by a hash of ``row_id``; every one of them gets a copy of the lookup row.
+    """
+    part = F.pmod(F.xxhash64(row_id), F.lit(spread)).cast("int")
+    copies = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    return rows.withColumn("_part", part).join(copies, [key, "_part"], "left").drop("_part")

@@ -8,7 +8,7 @@ default, so no member is dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.times import epoch_seconds_to_date, ts_to_date, as_date
@@ -121,3 +121,30 @@ def activity_score(hits: DataFrame, as_of) -> DataFrame:
          + band_score(F.col("visits"), ACTIVITY_VISIT_BANDS)
          + band_score(F.col("page_views"), ACTIVITY_VIEW_BANDS)).cast("int").alias("score"),
     )
+
+
+def monthly_scores(orders: DataFrame, months: list[str]) -> DataFrame:
+    """(member_id, month, score): r, f and m score added up, as of each of ``months`` by which a member has a finished order.
+
+    One pass over the orders counts each in the first of the months after it; per member, running totals over at most as
+    many rows as there are months give the metrics of all of them.
+    """
+    starts = [as_date(m) for m in sorted(months)]
+    finished = orders.where(finished_before(starts[-1]))
+    first = F.lit(len(starts) - 1)
+    for k in range(len(starts) - 2, -1, -1):
+        first = F.when(finished_before(starts[k]), k).otherwise(first)
+    per_month = finished.groupBy("member_id", first.alias("k")).agg(
+        F.max("finish_time").alias("last"), F.count("id").alias("frequency"), F.sum("order_amount").alias("monetary"))
+    later = per_month.select("member_id", "last", "frequency", "monetary", F.explode(F.sequence("k", F.lit(len(starts) - 1))).alias("k"))
+    totals = later.groupBy("member_id", "k").agg(F.max("last").alias("last"), F.sum("frequency").alias("frequency"), F.sum("monetary").alias("monetary"))
+    month = F.element_at(F.array(*[F.lit(s) for s in starts]), F.col("k") + 1)
+    metrics = totals.select("member_id", month.alias("month"), F.datediff(month, epoch_seconds_to_date("last")).alias("recency"), "frequency", "monetary")
+    return rfm_scores(metrics).select("member_id", "month", (F.col("r_score") + F.col("f_score") + F.col("m_score")).alias("score"))
+
+
+def score_moves(scores: DataFrame) -> DataFrame:
+    """Members by their score at one month start and the next (month, from_score, to_score, members); 0 is a member without an order yet."""
+    before = F.lag("score", 1, 0).over(Window.partitionBy("member_id").orderBy("month"))
+    return scores.select("month", before.alias("from_score"), F.col("score").alias("to_score")) \
+        .groupBy("month", "from_score", "to_score").agg(F.count("*").alias("members"))

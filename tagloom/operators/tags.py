@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.times import as_date, date_to_epoch_seconds, epoch_seconds_to_date, ts_to_date, utc_hour
 from tagloom.operators.catalog import Dimension
+from tagloom.operators.clickstream import sessionize
 from tagloom.operators.rules import assign, match_expr, range_expr, upper_bound_expr, ordinal_of
 
 # Cut days of the star signs: the sign changes on this day of January .. December.
@@ -186,20 +187,43 @@ def largest_order(orders: DataFrame, dim: Dimension) -> DataFrame:
     return assign(per, F.col("member_id"), dim, range_expr(F.col("value"), dim), [F.col("value")])
 
 
+def tag_counts(members: DataFrame, counts: DataFrame, dim: Dimension, name: str) -> DataFrame:
+    """Every member tagged by its number in ``counts`` (member_id, ``name``), those without one by 0."""
+    per = members.select(F.col("id").alias("member_id")).join(counts, "member_id", "left") \
+        .select("member_id", F.coalesce(name, F.lit(0)).cast("bigint").alias(name))
+    return assign(per, F.col("member_id"), dim, range_expr(F.col(name), dim), [F.col(name)])
+
+
+def within(seconds: Column, as_of, days: int) -> Column:
+    """Whether an epoch time lies in the ``days`` days before ``as_of``, that day excluded."""
+    end = date_to_epoch_seconds(as_of)
+    return (seconds >= end - days * 86400) & (seconds < end)
+
+
 def purchase_frequency(members: DataFrame, orders: DataFrame, dim: Dimension, as_of, days: int = 365) -> DataFrame:
     """Paid orders in [as_of - days, as_of) per member, members with none counted 0."""
-    end = date_to_epoch_seconds(as_of)
-    start = end - days * 86400
-    counts = (
-        orders.where((F.col("pay_time") > 0) & (F.col("pay_time") >= start) & (F.col("pay_time") < end))
-        .groupBy("member_id").agg(F.count("*").alias("n"))
-    )
-    per = (
-        members.select(F.col("id").alias("member_id"))
-        .join(counts, "member_id", "left")
-        .select("member_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("count"))
-    )
-    return assign(per, F.col("member_id"), dim, range_expr(F.col("count"), dim), [F.col("count")])
+    counts = orders.where((F.col("pay_time") > 0) & within(F.col("pay_time"), as_of, days)).groupBy("member_id").agg(F.count("*").alias("count"))
+    return tag_counts(members, counts, dim, "count")
+
+
+def visit_frequency(members: DataFrame, hits: DataFrame, dim: Dimension, as_of, days: int = 30) -> DataFrame:
+    """Visits in [as_of - days, as_of) per member; a hit more than 30 minutes after the one before starts a visit."""
+    recent = hits.where(within(F.unix_micros("ts") / 1_000_000, as_of, days)).select("id", "member_id", "ts")
+    visits = sessionize(recent, ["member_id"], "ts", "id").where("step = 1").groupBy("member_id").agg(F.count("*").alias("visits"))
+    return tag_counts(members, visits, dim, "visits")
+
+
+def login_frequency(members: DataFrame, hits: DataFrame, dim: Dimension, as_of, days: int = 7) -> DataFrame:
+    """UTC days in [as_of - days, as_of) on which each member came to the site."""
+    recent = hits.where(within(F.unix_micros("ts") / 1_000_000, as_of, days))
+    logins = recent.groupBy("member_id").agg(F.count_distinct(ts_to_date("ts")).alias("login_days"))
+    return tag_counts(members, logins, dim, "login_days")
+
+
+def support_frequency(members: DataFrame, contacts: DataFrame, dim: Dimension, as_of, days: int = 365) -> DataFrame:
+    """Support tickets in [as_of - days, as_of) per member; tickets without a time or a member don't count."""
+    recent = contacts.where((F.col("contact_time") > 0) & within(F.col("contact_time"), as_of, days) & F.col("member_id").isNotNull())
+    return tag_counts(members, recent.groupBy("member_id").agg(F.count("*").alias("contacts")), dim, "contacts")
 
 
 def return_rate(lines: DataFrame, orders: DataFrame, dim: Dimension) -> DataFrame:
@@ -317,3 +341,16 @@ def touched_pages(hits: DataFrame) -> DataFrame:
         .select("member_id", page_type(F.col("loc_url")).alias("page_type"))
         .groupBy("member_id", "page_type").agg(F.count("*").alias("hits"))
     )
+
+
+def products_touched(hits: DataFrame, lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Per member and product: product pages viewed, paid order lines and units bought."""
+    number = F.regexp_extract("loc_url", r"(?i)^[^/?#]*//[^/?#]*/product/([0-9]+)\.html(?:[?#]|$)", 1).try_cast("bigint")
+    zero = F.lit(0).cast("bigint")
+    views = hits.select("member_id", number.alias("product_id"), F.lit(1).cast("bigint").alias("views"), zero.alias("lines"), zero.alias("units"))
+    bought = lines.select("order_id", "product_id", "number").join(paid(orders).select(F.col("id").alias("order_id"), "member_id"), "order_id") \
+        .select("member_id", "product_id", zero.alias("views"), F.lit(1).cast("bigint").alias("lines"), F.col("number").cast("bigint").alias("units"))
+    known = products.select("product_id").distinct()
+    touched = views.where("product_id is not null").unionByName(bought).groupBy("member_id", "product_id") \
+        .agg(*[F.coalesce(F.sum(c), zero).alias(c) for c in ("views", "lines", "units")])
+    return touched.join(known, "product_id", "left_semi").select("member_id", "product_id", "views", "lines", "units")

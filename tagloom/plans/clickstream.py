@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.functions.times import ts_to_date
+from tagloom.functions.times import epoch_seconds_to_ts, ts_to_date
+from tagloom.operators import attribution as A
 from tagloom.operators import clickstream as C
-from tagloom.operators.weblogs import timed_rows
+from tagloom.operators.funnel import funnel, shop_stages
+from tagloom.operators.weblogs import member_hits, timed_rows
 from tagloom.plans.common import Tables
 from tagloom.session import work_dir
 from tagloom.sources.sinks import replace_days, write_partitions
@@ -96,3 +98,16 @@ def approx_daily_visitors(spark: SparkSession, root: str, rsd: float = 0.01) ->
     hits = C.clean_hits(Tables(spark, root).access_lines)
     return hits.groupBy(ts_to_date("time_local").alias("day")).agg(
         F.count("*").alias("hits"), F.approx_count_distinct("guid", rsd).alias("visitors"))
+
+
+def attribute_orders(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Each paid order with the site visit before it and the site that visit came from."""
+    t = Tables(spark, root)
+    visits = A.visit_starts(member_hits(t.page_logs, columns=("ref_url",)))
+    orders = t.shop_orders.where("pay_time > 0").select(F.col("id").alias("order_id"), "member_id", epoch_seconds_to_ts("add_time").alias("ts"))
+    return A.attribute_orders(orders, visits, days)
+
+
+def visit_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the visits that get from a product page to the cart and on to checkout."""
+    return funnel(C.page_views(C.clean_hits(Tables(spark, root).access_lines)), shop_stages())

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the clickstream jobs."""
 
-from tagloom.plans.sql_parts import LOG_ROWS
+from tagloom.plans.sql_parts import LOG_ROWS, MEMBER_HITS
 
 _TOKENS = """(SELECT line, dt, string_split(line, ' ') AS t FROM {src})"""
 
@@ -57,3 +57,22 @@ CLICKSTREAM_DAILY_VISITS = f"""SELECT dt, guid, session_start, in_time, in_page,
 
 MONTHLY_PAGEVIEWS = f"""SELECT remote_ip, CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month,
   count(*) AS pageviews FROM {LOG_ROWS} WHERE ts IS NOT NULL AND remote_ip IS NOT NULL GROUP BY 1, 2, 3"""
+
+
+_VISITS = f"""(SELECT member_id, ts AS visit_start, ref_url FROM (
+  SELECT *, lag(ts) OVER (PARTITION BY member_id ORDER BY ts, id) AS prev FROM {MEMBER_HITS}) WHERE prev IS NULL OR ts - prev > INTERVAL 30 MINUTE)"""
+ATTRIBUTE_ORDERS = f"""WITH o AS (SELECT id AS order_id, member_id, make_timestamp(add_time * 1000000) AS t FROM shop_orders WHERE pay_time > 0),
+j AS (SELECT o.*, v.visit_start, coalesce(nullif(lower(regexp_extract(v.ref_url, '^.*?//([^/?#:]*)', 1, 's')), ''), 'direct') AS source
+  FROM o LEFT JOIN {_VISITS} v ON v.member_id = o.member_id AND v.visit_start <= o.t AND o.t - v.visit_start <= INTERVAL 168 HOUR)
+SELECT DISTINCT ON (order_id) order_id, member_id, visit_start, CASE WHEN visit_start IS NOT NULL THEN source END AS source
+FROM j ORDER BY order_id, visit_start DESC NULLS LAST"""
+
+VISIT_FUNNEL = f"""WITH s AS (SELECT guid, session_start, string_agg(CASE WHEN split_part(request, '?', 1) LIKE '/product/%' THEN 'p'
+    WHEN split_part(request, '?', 1) = '/cart' THEN 'c' WHEN split_part(request, '?', 1) = '/checkout' THEN 'o' ELSE '-' END, '' ORDER BY step) AS path
+  FROM ({SESSIONIZE}) GROUP BY 1, 2)
+SELECT CAST(session_start AS DATE) AS day, k.stage, count(*) FILTER (WHERE path LIKE k.pattern) AS sessions
+FROM s CROSS JOIN (VALUES (0, '%'), (1, '%p%'), (2, '%p%c%'), (3, '%p%c%o%')) k(stage, pattern) GROUP BY 1, 2"""
+
+VISIT_LATENCY = f"""WITH h AS ({CLEAN_HITS}), v AS ({visits(sessions("SELECT * FROM h WHERE CAST(dt AS DATE) - CAST(time_local AS DATE) <= 3"))}),
+b AS (SELECT *, (SELECT min(dt) FROM access_lines WHERE CAST(dt AS DATE) >= CAST(out_time + INTERVAL 30 MINUTE AS DATE) + 3) AS batch_dt FROM v)
+SELECT guid, session_start, out_time, page_visits, batch_dt, epoch_ms(CAST(CAST(batch_dt AS DATE) + 1 AS TIMESTAMP)) - epoch_ms(out_time) AS delay_ms FROM b"""

@@ -13,6 +13,7 @@ from tagloom.operators import relational as R
 from tagloom.operators.weblogs import member_id, unique_rows
 from tagloom.plans.common import DEFAULT_AS_OF, Tables
 from tagloom.session import work_dir
+from tagloom.sources.store import VersionedTable
 from tagloom.sources.tables import broadcast_if_small
 
 PAYMENT_ROUTES = ("alipay", "cod", "chinapay")
@@ -239,3 +240,26 @@ def resolve(queries: DataFrame, members: DataFrame) -> DataFrame:
         F.struct(F.lit("username").alias("kind"), F.lower(F.trim("username")).alias("value")),
     )).alias("i")).select("member_id", "i.kind", "i.value").where(F.col("value").isNotNull())
     return q.join(ids, ["kind", "value"]).select("query", "kind", "member_id").distinct()
+
+
+def order_wide_table(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Every order line with its order, buyer's site, province, product and current refund state, stored by day.
+
+    Lines stay whatever else is missing. Buyers with very many orders, and lines without an order, are spread over tasks.
+    """
+    t = Tables(spark, root)
+    versions = t.refund_changes.groupBy("id").agg(F.max("modified_time").alias("modified_time"),
+                                                  F.max_by(F.struct("goods_id", "back_money", "refund_status"), "modified_time").alias("v"))
+    refunds = versions.select("id", "modified_time", "v.*").groupBy(F.col("goods_id").alias("line_id")).agg(
+        F.coalesce(F.sum("back_money"), F.lit(0)).cast("decimal(20,2)").alias("refunded"), F.max_by("refund_status", F.struct("modified_time", "id")).alias("refund_status"))
+    provinces = t.areas.select(F.col("area_id").alias("province"), F.trim("area_name").alias("province_name"))
+    orders = R.spread_left_join(t.shop_orders.select("id", "add_time", "member_id", "province"), t.members.select(F.col("id").alias("member_id"), "site_id"), "member_id", "id")
+    orders = orders.join(broadcast_if_small(provinces, 100_000), "province", "left").select(
+        F.col("id").alias("order_id"), epoch_seconds_to_date("add_time").alias("day"), "member_id", "site_id", "province_name")
+    lines = t.order_goods.select(F.col("id").alias("line_id"), "order_id", "product_id", (F.col("price") * F.col("number")).cast("decimal(22,2)").alias("amount"))
+    wide = lines.join(orders, "order_id", "left").join(refunds, "line_id", "left") \
+        .join(broadcast_if_small(t.products.select("product_id", "list_price"), 1_000_000), "product_id", "left")
+    wide = wide.select("line_id", "order_id", "day", "member_id", "site_id", "province_name", "product_id", "list_price", "amount",
+                       F.coalesce("refunded", F.lit(0)).cast("decimal(20,2)").alias("refunded"), "refund_status")
+    stored = VersionedTable(spark, store or work_dir(spark, "order-lines")).write(wide.hint("rebalance", "day"), ["day"])
+    return stored.select(*wide.columns)

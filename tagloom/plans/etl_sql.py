@@ -88,3 +88,10 @@ SELECT DISTINCT k.query, k.kind, m.id AS member_id FROM k JOIN members m ON
   OR (k.kind = 'email' AND lower(trim(m.email)) = lower(trim(k.query)))
   OR (k.kind = 'qq' AND trim(m.qq) = trim(k.query))
   OR (k.kind = 'username' AND lower(trim(m.username)) = lower(trim(k.query)))"""
+
+ORDER_WIDE_TABLE = """WITH v AS (SELECT DISTINCT ON (id) * FROM refund_changes ORDER BY id, modified_time DESC),
+r AS (SELECT goods_id, CAST(sum(coalesce(back_money, 0)) AS DECIMAL(20,2)) AS refunded, arg_max(refund_status, (modified_time, id)) AS refund_status FROM v GROUP BY 1)
+SELECT g.id AS line_id, g.order_id, CAST(make_timestamp(o.add_time * 1000000) AS DATE) AS day, o.member_id, m.site_id, trim(a.area_name) AS province_name,
+  g.product_id, p.list_price, CAST(g.price * g.number AS DECIMAL(22,2)) AS amount, coalesce(r.refunded, 0) AS refunded, r.refund_status
+FROM order_goods g LEFT JOIN shop_orders o ON o.id = g.order_id LEFT JOIN members m ON m.id = o.member_id LEFT JOIN areas a ON a.area_id = o.province
+LEFT JOIN products p ON p.product_id = g.product_id LEFT JOIN r ON r.goods_id = g.id"""

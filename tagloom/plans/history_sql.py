@@ -26,3 +26,8 @@ SELECT d.day, CAST(strftime(d.day, '%Y%m%d') AS INTEGER) AS date_key, CAST(dayof
   CASE WHEN h.is_workday = FALSE THEN 'holiday' WHEN h.is_workday THEN 'workday'
        WHEN isodow(d.day) >= 6 THEN 'weekend' ELSE 'workday' END AS day_type, h.holiday_name
 FROM d LEFT JOIN holidays h ON h.day = d.day"""
+
+ORDER_HISTORY = """WITH t AS (SELECT id, add_time, unnest([{'t': add_time, 's': 0}, {'t': nullif(pay_time, 0), 's': 1}, {'t': nullif(finish_time, 0), 's': 3}]) AS b FROM shop_orders),
+c AS (SELECT id, add_time, CAST(make_timestamp(b.t * 1000000) AS DATE) AS dw_start_date, max(b).s AS order_status FROM t WHERE b.t IS NOT NULL GROUP BY 1, 2, 3)
+SELECT id, dw_start_date, coalesce(lead(dw_start_date) OVER (PARTITION BY id ORDER BY dw_start_date) - 1, DATE '9999-12-31') AS dw_end_date, order_status,
+  strftime(make_timestamp(add_time * 1000000), '%Y-%m-%d') AS part_day FROM c"""

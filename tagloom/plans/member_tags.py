@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.operators import tags as T
+from tagloom.operators.catalog import find_dimension
 from tagloom.operators.clickstream import sessionize
 from tagloom.operators.weblogs import member_hits
 from tagloom.plans.common import DEFAULT_AS_OF, Tables, merge_into_store
@@ -135,3 +136,28 @@ def tag_preference(spark: SparkSession, root: str, attribute: str = "product_typ
 def tag_touched(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return T.touched_pages(member_hits(t.page_logs, need_time=False, columns=("loc_url",)))
+
+
+def tag_visit_frequency(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """Members by their visits in the last ``days`` days, those without one included."""
+    t = Tables(spark, root)
+    return T.visit_frequency(t.members, member_hits(t.page_logs, as_of), find_dimension(t.tag_catalog_added, "visit frequency"), as_of, days)
+
+
+def tag_login_frequency(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days: int = 7) -> DataFrame:
+    """Members by the days on which they came in the last ``days`` days, those who didn't come included."""
+    t = Tables(spark, root)
+    return T.login_frequency(t.members, member_hits(t.page_logs, as_of), find_dimension(t.tag_catalog_added, "login frequency"), as_of, days)
+
+
+def tag_support_frequency(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days: int = 365) -> DataFrame:
+    """Members by their support tickets in the last ``days`` days, those without one included."""
+    t = Tables(spark, root)
+    return T.support_frequency(t.members, t.support_contacts, find_dimension(t.tag_catalog_added, "support contacts"), as_of, days)
+
+
+def tag_products_touched(spark: SparkSession, root: str) -> DataFrame:
+    """Every product that a member viewed or bought."""
+    t = Tables(spark, root)
+    hits = member_hits(t.page_logs, need_time=False, columns=("loc_url",))
+    return T.products_touched(hits, t.order_goods, t.shop_orders, t.products)

@@ -140,3 +140,29 @@ p AS (SELECT member_id, CASE WHEN regexp_matches(u, '^[a-z][a-z0-9+.-]*://')
 s AS (SELECT member_id, path, regexp_replace(regexp_extract(path, '^/*([^/]*)', 1), '\\.html$', '') AS seg FROM p)
 SELECT member_id, CASE WHEN path IN ('', '/', '/index.html') OR seg = '' THEN 'home' ELSE seg END AS page_type,
   count(*) AS hits FROM s GROUP BY 1, 2"""
+
+
+def count_tags(name: str, measure: str, counts: str) -> str:
+    """Every member with the first value of an added dimension that holds its count."""
+    live = "state = 1 AND level"
+    dim = f"(SELECT min(id) FROM tag_catalog_added WHERE {live} = 4 AND lower(trim(name)) = '{name}')"
+    fits = f"""CASE WHEN trim(v.rule) LIKE '>%' THEN c.{measure} > CAST(substr(trim(v.rule), 2) AS BIGINT)
+      ELSE c.{measure} BETWEEN CAST(split_part(trim(v.rule), '-', 1) AS BIGINT) AND CAST(split_part(trim(v.rule), '-', 2) AS BIGINT) END"""
+    return f"""WITH c AS (SELECT m.id, coalesce(n.{measure}, 0) AS {measure} FROM members m LEFT JOIN ({counts}) n ON n.member_id = m.id)
+SELECT * FROM (SELECT id AS entity_id, {dim} AS dimension_id, (SELECT v.id FROM tag_catalog_added v WHERE {live} = 5 AND v.pid = {dim} AND {fits}
+  ORDER BY v.ordinal, v.id LIMIT 1) AS tag_id, {measure} FROM c) WHERE tag_id IS NOT NULL"""
+
+
+VISIT_FREQUENCY_TAGS = count_tags("visit frequency", "visits", f"""SELECT member_id, count(*) FILTER (WHERE prev IS NULL OR ts - prev > INTERVAL 30 MINUTE) AS visits
+  FROM (SELECT member_id, ts, lag(ts) OVER (PARTITION BY member_id ORDER BY ts, id) AS prev FROM {MEMBER_HITS} WHERE ts >= TIMESTAMP '2019-09-01') GROUP BY 1""")
+LOGIN_FREQUENCY_TAGS = count_tags("login frequency", "login_days", f"""SELECT member_id, count(DISTINCT CAST(ts AS DATE)) AS login_days FROM {MEMBER_HITS}
+  WHERE ts >= TIMESTAMP '2019-09-24' GROUP BY 1""")
+SUPPORT_FREQUENCY_TAGS = count_tags("support contacts", "contacts", """SELECT member_id, count(*) AS contacts FROM support_contacts
+  WHERE contact_time >= 1538352000 AND contact_time < 1569888000 GROUP BY 1""")
+
+PRODUCTS_TOUCHED = f"""WITH t AS (
+  SELECT member_id, TRY_CAST(nullif(regexp_extract(loc_url, '^[^/?#]*//[^/?#]*/product/([0-9]+)\\.html([?#].*)?$', 1, 'is'), '') AS BIGINT) AS product_id,
+    1 AS views, 0 AS lines, 0 AS units FROM {LOG_ROWS} WHERE member_id IS NOT NULL
+  UNION ALL SELECT o.member_id, g.product_id, 0, 1, g.number FROM order_goods g JOIN shop_orders o ON g.order_id = o.id WHERE o.pay_time > 0)
+SELECT member_id, product_id, CAST(sum(views) AS BIGINT) AS views, CAST(sum(lines) AS BIGINT) AS lines, CAST(coalesce(sum(units), 0) AS BIGINT) AS units
+FROM t WHERE product_id IN (SELECT product_id FROM products) GROUP BY 1, 2"""

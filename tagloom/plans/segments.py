@@ -7,6 +7,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.functions.times import as_date
 from tagloom.operators import ml as M
 from tagloom.operators import scores as S
 from tagloom.operators.weblogs import member_hits
@@ -263,3 +264,11 @@ def regress_forest(spark: SparkSession, root: str, seed: int = 7, as_of: str = D
     split = M.split_train_test(metrics, "member_id", 0.7)
     return M.regress_forest(split.where("is_train"), split.where(~F.col("is_train")),
                             ["recency", "frequency"], "target", 5, seed)
+
+
+def value_migration(spark: SparkSession, root: str, first: str = "2018-11-01", last: str = "2019-10-01") -> DataFrame:
+    """Month by month, the members that move from one customer-value score to another."""
+    start, end = as_date(first), as_date(last)
+    months = [f"{m // 12}-{m % 12 + 1:02}-01" for m in range(12 * start.year + start.month - 1, 12 * end.year + end.month)]
+    moves = S.score_moves(S.monthly_scores(Tables(spark, root).shop_orders, months))
+    return moves.where(F.col("month") > F.lit(start))

@@ -94,3 +94,12 @@ def _clean_missing() -> str:
 
 
 CLEAN_MISSING_FILLED = _clean_missing()
+
+VALUE_MIGRATION = f"""WITH m AS (SELECT CAST(range AS DATE) AS month FROM range(DATE '2018-11-01', DATE '2019-10-02', INTERVAL 1 MONTH)),
+a AS (SELECT m.month, o.member_id, m.month - {epoch_date('max(finish_time)')} AS r, count(*) AS f, sum(order_amount) AS v FROM m
+  JOIN shop_orders o ON o.finish_time > 0 AND o.finish_time < epoch(m.month) GROUP BY 1, 2),
+s AS (SELECT month, member_id, CAST(CASE WHEN r >= 16 THEN 1 WHEN r >= 10 THEN 2 WHEN r >= 7 THEN 3 WHEN r >= 4 THEN 4 ELSE 5 END
+  + CASE WHEN f >= 200 THEN 5 WHEN f >= 150 THEN 4 WHEN f >= 100 THEN 3 WHEN f >= 50 THEN 2 ELSE 1 END
+  + CASE WHEN v >= 200000 THEN 5 WHEN v >= 100000 THEN 4 WHEN v >= 50000 THEN 3 WHEN v >= 10000 THEN 2 ELSE 1 END AS INTEGER) AS score FROM a)
+SELECT t.month, coalesce(b.score, 0) AS from_score, t.score AS to_score, count(*) AS members
+FROM s t LEFT JOIN s b ON b.member_id = t.member_id AND b.month = t.month - INTERVAL 1 MONTH WHERE t.month > DATE '2018-11-01' GROUP BY 1, 2, 3"""

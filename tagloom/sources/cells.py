@@ -53,10 +53,9 @@ def write_cells(cells: DataFrame, path: str, partitions: int | None = None) -> N
 
 
 def from_cells(cells: DataFrame, family: str, fields: list[str], version: str = "version") -> DataFrame:
-    """Rows back from versioned cells: the newest version of each field, null when absent."""
-    picked = cells.where((F.col("family") == family) & F.col("qualifier").isin(*fields))
-    return picked.groupBy("row_key").agg(*[
-        F.max_by(F.when(F.col("qualifier") == f, F.col("value")),
-                 F.when(F.col("qualifier") == f, F.col(version))).alias(f)
-        for f in fields
-    ])
+    """Rows back from versioned cells: the newest version of each field, null when absent; a key with none of the fields is a row of nulls."""
+    def newest(field: str) -> F.Column:
+        own = (F.col("family") == family) & (F.col("qualifier") == field)
+        return F.max_by(F.when(own, F.col("value")), F.when(own, F.col(version))).alias(field)
+
+    return cells.groupBy("row_key").agg(*[newest(f) for f in fields])

@@ -9,10 +9,13 @@ another complete version. One writer per table is assumed.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tagloom.sources import fs
 
@@ -54,3 +57,45 @@ class VersionedTable:
         version = self.stage(df, partition_by)
         self.publish(version)
         return self.read()
+
+
+class PartitionedTable:
+    """A table stored by the values of one column, of which a job replaces only some, in one step.
+
+    The pointer file lists where each partition lies, and may carry notes such as a ledger of applied days: rows and notes are
+    always published together. Partitions that a job leaves alone keep their files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _manifest(self) -> dict:
+        return json.loads(fs.read_text(self.spark, f"{self.path}/{POINTER}") or '{"schema": null, "parts": {}, "notes": null}')
+
+    def exists(self) -> bool:
+        return self._manifest()["schema"] is not None
+
+    def notes(self):
+        return self._manifest()["notes"]
+
+    def read(self, parts: list[str] | None = None) -> DataFrame:
+        """All rows, or those of some partitions; files of other partitions aren't listed."""
+        manifest = self._manifest()
+        if manifest["schema"] is None:
+            raise FileNotFoundError(f"no published version under {self.path}")
+        schema = StructType.fromJson(manifest["schema"])
+        paths = [f"{self.path}/{folder}" for part, folder in manifest["parts"].items() if parts is None or part in parts]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def replace(self, df: DataFrame, column: str, parts: list[str], notes=None) -> DataFrame:
+        """Put the rows of ``df`` in place of the partitions ``parts``, which hold all of them; return the whole table."""
+        manifest = self._manifest()
+        version = f"versions/{uuid.uuid4().hex}"
+        stored = df.withColumn("stored_part", F.col(column).cast("string"))
+        stored.hint("rebalance", "stored_part").write.partitionBy("stored_part").parquet(f"{self.path}/{version}")
+        written = fs.file_names(self.spark, f"{self.path}/{version}")
+        kept = {p: folder for p, folder in manifest["parts"].items() if p not in parts}
+        new = {p: f"{version}/stored_part={p}" for p in parts if f"stored_part={p}" in written}
+        fs.write_text(self.spark, f"{self.path}/{POINTER}", json.dumps({"schema": df.schema.jsonValue(), "parts": kept | new, "notes": notes}))
+        return self.read()

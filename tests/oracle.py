@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("members", "shop_orders", "order_goods", "products", "areas", "page_logs", "access_lines",
-          "refund_changes", "tag_catalog", "tag_terms", "holidays", "profile_tags")
+          "refund_changes", "tag_catalog", "tag_terms", "holidays", "profile_tags", "tag_catalog_added", "support_contacts")
 
 _CONS: dict[str, duckdb.DuckDBPyConnection] = {}
 
