@@ -26,26 +26,17 @@ def _strip_quotes(c: Column) -> Column:
     return F.regexp_replace(c, r'^"(.*)"$', "$1")
 
 
-def parse_access_log(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split lines on single spaces into typed hit fields.
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Every line split on single spaces into typed hit fields.
 
-    Returns (hits, malformed). A line needs 12 tokens and an integer status
-    (token 9); others go to ``malformed`` with their dt. A hit is valid when
-    its status is below 400 and its time is readable.
+    ``well_formed`` tells whether it has 12 tokens and an integer status (token 9); only then do the other fields mean
+    anything. A hit is ``valid`` when its status is below 400 and its time is readable.
     """
     tok = F.split(F.col("line"), " ")
-    n = F.size(tok)
-
-    def t(i):
-        return F.get(tok, i)
-
-    status = t(9).try_cast("int")
-    staged = lines.select("line", "dt", tok.alias("tok"), n.alias("n"), status.alias("status"))
-    well = (F.col("n") >= 12) & F.col("status").isNotNull()
-    tk = F.col("tok")
+    tk, n = F.col("tok"), F.size("tok")
     time_local = parse_utc(F.concat_ws(" ", F.get(tk, 4), F.get(tk, 5)))
-    agent = F.array_join(F.slice(tk, 13, F.greatest(F.col("n") - 12, F.lit(0))), " ")
-    hits = staged.where(well).select(
+    agent = F.array_join(F.slice(tk, 13, F.greatest(n - 12, F.lit(0))), " ")
+    return lines.select("line", "dt", tok.alias("tok"), F.get(tok, 9).try_cast("int").alias("status")).select(
         "line",
         F.get(tk, 0).alias("guid"),
         F.get(tk, 1).alias("remote_addr"),
@@ -58,9 +49,14 @@ def parse_access_log(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         _strip_quotes(agent).alias("agent"),
         ((F.col("status") < 400) & time_local.isNotNull()).alias("valid"),
         "dt",
+        ((n >= 12) & F.col("status").isNotNull()).alias("well_formed"),
     )
-    malformed = staged.where(~well).select("line", "dt")
-    return hits, malformed
+
+
+def parse_access_log(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(hits, malformed): the fields of well-formed lines, and the other lines with their dt."""
+    fields = split_lines(lines)
+    return fields.where("well_formed").drop("well_formed"), fields.where(~F.col("well_formed")).select("line", "dt")
 
 
 def distinct_lines(lines: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
