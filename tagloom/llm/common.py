@@ -12,7 +12,17 @@ from tagloom.sources.tables import read_table
 SPACES = " \t\n\x0b\x0c\r"
 
 
+#: Bytes of the texts that a Python worker gets at once, about.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """From now on, this session hands rows to Python workers by size, not ten thousand texts at a time however long they are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def documents(spark: SparkSession, root: str) -> DataFrame:
+    bound_batches(spark)
     return read_table(spark, root, "documents")
 
 
@@ -22,6 +32,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     Later uses read the files, so nothing is computed twice and a lost executor costs only its running tasks.
     """
     spark = df.sparkSession
+    bound_batches(spark)
     path = work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
@@ -64,5 +75,8 @@ def sample_evenly(rows: DataFrame, column: str, per_value: int) -> DataFrame:
     counts = {r[column]: r["count"] for r in rows.groupBy(column).count().collect()}
     share = F.lit(0)
     for value, n in counts.items():
-        share = F.when(F.col(column) == F.lit(value), min(1_000_000, -(-1_000_000 * per_value // n))).otherwise(share)
-    return rows.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000)) < share)
+        share = F.when(F.col(column) == F.lit(value), F.lit(min(SHARES, -(-SHARES * per_value // n)))).otherwise(share)
+    return rows.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(SHARES)) < share)
+
+
+SHARES = 1 << 48
