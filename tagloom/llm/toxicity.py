@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm.common import documents, fold_shifted, id_checksum, let, sample_evenly
+from tagloom.llm.common import documents, fold_shifted, id_checksum, let, sample_evenly, written
 from tagloom.sources.tables import read_table
 
 WORD = re.compile(r"[^\W_]+")
@@ -22,6 +22,8 @@ FUZZY_LETTERS = 5
 QUOTED_WEIGHT = 0.25
 QUOTED = re.compile(r"\"[^\"\n]{1,300}\"|“[^”\n]{1,300}”|«[^»\n]{1,300}»|„[^“”\n]{1,300}[“”]")
 CACHED_WORDS = 1_000_000
+#: Labelled texts to learn from, for each label.
+PER_LABEL = 4000
 #: What is left of the chance that a text is clean after a match of weight 1.
 CLEAN_LEFT = 0.3
 #: What a misspelt term weighs as long as no labelled text tells, and how many texts that assumption counts for.
@@ -163,7 +165,7 @@ def learn_fuzzy_weight(found: list[tuple[list[str], int, bool]]) -> float:
     return min(1.0, math.log(1 - share) / math.log(CLEAN_LEFT))
 
 
-def fit_toxicity(labelled: DataFrame, per_label: int = 4000) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, per_label: int = PER_LABEL) -> ToxicityModel:
     """Learn from about ``per_label`` toxic and as many clean rows (doc_id, text, toxic)."""
     rows = labelled.where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1)).select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
     rows = sample_evenly(rows, "toxic", per_label)
@@ -201,9 +203,15 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return rows.mapInArrow(score, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double, predicted int, n_matches bigint")
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> DataFrame:
+    """(doc_id, text, toxic) of about ``per_label`` documents of each label: chosen by their labels, so that only their texts are moved."""
+    chosen = sample_evenly(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic"), "toxic", per_label)
+    return written(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled-texts")
+
+
 def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learnt from the labelled four fifths of the documents that aren't held out."""
     docs = documents(spark, root)
-    labels = read_table(spark, root, "labels").select("doc_id", "toxic")
-    model = fit_toxicity(docs.where(id_checksum() % 5 != 0).select("doc_id", "text").join(labels, "doc_id"))
+    labels = read_table(spark, root, "labels").where(id_checksum() % 5 != 0)
+    model = fit_toxicity(labelled_sample(docs, labels))
     return score_documents(docs, model).select("doc_id", (id_checksum() % 5 == 0).alias("held_out"), "score", "predicted", "n_matches")
