@@ -23,32 +23,66 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+#: A word with a mark behind it. Both tokenizers split there too, so the parts have the same ids as the whole.
+MARKED = re.compile(r"( ?[^\W_]+)([.,;:!?]+)")
+#: A digit of the N'Ko script, which no word of letters holds and no letter joins: words with it between them are encoded in one go.
+BETWEEN, TOGETHER = "\u07c0", 50
+
+
 class WordTokenizer:
     """Encodes texts word by word, each distinct word once as long as it is in the cache.
 
-    The ids equal those of the tokenizer over the whole text, without special tokens; their names in a text are text.
+    The ids equal those of the tokenizer over the whole text. Texts that hold the name of a special token, which may
+    stand within a word, are encoded whole.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        names = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(names) or "(?!)").search
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.pieces = PIECES[os.path.basename(path)].findall
+        self.same_in_lower_case = self._ids(["ABC Xyz"]) == self._ids(["abc xyz"])
         self.words: dict[str, bytes] = {}
 
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, new: list[str]) -> None:
+        """Adds the ids of words; a word with a mark behind it gets those of its two parts, one in capitals those of its lower case."""
+        known = self.words
+        parts = {w: m.groups() for w in new if (m := MARKED.fullmatch(w))}
+        if self.same_in_lower_case:
+            parts = {w: tuple(p.lower() if p.isascii() else p for p in parts.get(w, (w,))) for w in new}
+        needed = {p for w in new for p in parts.get(w, (w,)) if p not in known}
+        plain = [p for p in needed if p.removeprefix(" ").isalpha()]
+        others = list(needed.difference(plain))
+        known.update(zip(others, self._ids(others)))
+        groups = [plain[k : k + TOGETHER] for k in range(0, len(plain), TOGETHER)]
+        mark, step = self._ids([BETWEEN])[0], self.kind.itemsize
+        first, *rest = np.frombuffer(mark, self.kind)
+        for words, ids in zip(groups, self._ids([BETWEEN.join(g) for g in groups])):
+            own = np.frombuffer(ids, self.kind)
+            at = np.flatnonzero(own == first)
+            for k, x in enumerate(rest, 1):
+                at = at[own.take(at + k, mode="clip") == x]
+            cuts = [-len(mark), *(at * step).tolist(), len(ids)]
+            known.update({w: ids[a + len(mark) : b] for w, a, b in zip(words, cuts, cuts[1:])})
+        known.update({w: b"".join([known[p] for p in ps]) for w, ps in parts.items()})
+
     def encode(self, texts: list[str | None], end: int) -> list[np.ndarray]:
         """The ids of every text, followed by ``end``; a null text has only that."""
-        split = [self.pieces(t or "") for t in texts]
+        split = [[] if self.special(t or "") else self.pieces(t or "") for t in texts]
         if len(self.words) > CACHED_WORDS:  # the words of the texts at hand stay, frequent ones among them
             self.words = {w: self.words[w] for words in split for w in words if w in self.words}
         known = self.words
         new = list({w for words in split for w in words if w not in known})
-        own = dict(zip(new, (np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        known.update(own)
+        self._learn(new)
         tail = np.array([end], self.kind).tobytes()
-        found = [np.frombuffer(b"".join(map(known.__getitem__, words)) + tail, self.kind) for words in split]
+        found = [np.frombuffer((b"".join(map(known.__getitem__, words)) if words else self._ids([t])[0] if t else b"") + tail, self.kind)
+                 for t, words in zip(texts, split)]
         for word in new:
             if len(word) > CACHED_LENGTH:
                 del known[word]
