@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tagloom.llm.common import documents
 from tagloom.llm.tokens import shared_tokenizer, slices, tokenizer_path
 from tagloom.session import work_dir
+from tagloom.sources.tables import broadcast_if_small
 
 TOKENIZER = "byte_bpe_50k.json"
 END = 2
@@ -175,11 +176,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ends = np.cumsum(sizes)
                 own = [ids[e - n:e].tobytes() for e, n in zip(ends.tolist(), sizes.tolist())]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([batch["part"][k].as_py()] * len(own), pa.int32()), pa.array([batch["block"][k].as_py()] * len(own), pa.int32()),
-                    batch["doc_ids"][k].values, pa.array(ends - sizes), pa.array(own, pa.binary())], ["part", "block", "doc_id", "at", "ids"])
+                    batch["doc_ids"][k].values, pa.array(ends - sizes + batch["first"][k].as_py()), pa.array(own, pa.binary())], ["doc_id", "start", "ids"])
 
-    decoded = blocks.mapInArrow(decode, f"part int, block int, doc_id {kind}, at bigint, ids binary")
-    return decoded.join(starts, ["part", "block"]).select("doc_id", (F.col("first") + F.col("at")).alias("start"), "ids")
+    # blocks learn where they start before they are decoded, so no plain ids are moved
+    return blocks.join(broadcast_if_small(starts, 1_000_000), ["part", "block"]).mapInArrow(decode, f"doc_id {kind}, start bigint, ids binary")
 
 
 def encode_corpus(spark: SparkSession, root: str) -> DataFrame:
