@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import secrets
 from bisect import bisect_left
 from calendar import monthrange
 from collections.abc import Callable, Iterator
@@ -18,6 +19,7 @@ from tagloom.llm.common import documents
 
 ROUNDS = 8
 CACHED_VALUES = 200_000
+KEY_SETTING = "spark.tagloom.pseudonym.key"
 FIRST_DAY, DAYS = date(1900, 1, 1), 73_414  # to the end of 2100
 
 #: Days after the twelfth, as a date that can only be read day first has one.
@@ -232,7 +234,8 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
 
 def replaced_documents(docs: DataFrame, key: str) -> DataFrame:
-    """``docs`` as from ``pseudonymize``, with how many values were replaced in each row (``n_values``), and their ``kinds``."""
+    """``docs`` as from ``pseudonymize``, with how many values were replaced in each row (``n_values``), and their ``kinds``; columns of those names are replaced."""
+    docs = docs.drop("n_values", "kinds")
     names = docs.columns
     schema = StructType([*docs.schema.fields, StructField("n_values", LongType()), StructField("kinds", ArrayType(StringType()))])
 
@@ -248,6 +251,16 @@ def replaced_documents(docs: DataFrame, key: str) -> DataFrame:
     return docs.mapInArrow(replace, schema)
 
 
-def pseudonymize_corpus(spark: SparkSession, root: str, key: str = "corpus") -> DataFrame:
+def session_key(spark: SparkSession) -> str:
+    """The secret in the setting ``spark.tagloom.pseudonym.key``; a random one, kept for the rest of the session, if there is none.
+
+    Who has the key can turn pseudonyms back. Set it to link documents of several runs, and keep it apart from them.
+    """
+    if not spark.conf.get(KEY_SETTING, None):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
+
+
+def pseudonymize_corpus(spark: SparkSession, root: str) -> DataFrame:
     """All documents, with pseudonyms in place of personal data."""
-    return replaced_documents(documents(spark, root), key)
+    return replaced_documents(documents(spark, root), session_key(spark))
