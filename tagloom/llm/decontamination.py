@@ -14,6 +14,8 @@ from tagloom.sources.tables import broadcast_if_small, read_table
 PAIRS_AT = {1: ((0, 3, 7), (0, 4, 7), (0, 2, 5), (0, 3, 6)), 2: ((0, 4, 8),)}
 SPAN = 9
 MIN_ITEM_WORDS = 5
+#: Words by which line-ups of one passage may differ, where some were left out or put in.
+MOVED = 8
 
 
 def word_hashes(text: Column) -> Column:
@@ -43,8 +45,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_share: float =
 
     The seeds of both sides are joined; each hit lines the item up with the document, and around the hits the equal
     words are counted. A pair is reported if they are at least ``min_share`` of the item's words, or ``enough_words``.
-    Since a seed looks at six words with gaps between them, words may be exchanged, also every second one, and since
-    every line-up of a pair counts together, words may be left out or put in.
+    Since a seed looks at six words with gaps between them, words may be exchanged, also every second one. Line-ups that differ
+    by up to 8 words count together, so words may be left out or put in; those farther apart are other places and don't add up.
 
     An item of 5 to 8 words is sought as a whole; one with fewer words, or null, never matches. Documents that are
     null or empty match nothing. Rows that repeat a doc_id are told apart by ``text_hash``.
@@ -62,9 +64,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_share: float =
     hits = written(hits, "seed-hits").alias("h")
     found = rows.alias("w").join(hits, F.col("w.doc_id").eqNullSafe(F.col("h.doc_id")) & (F.col("w.text_hash") == F.col("h.text_hash"))) \
         .join(items, "item_id").select("w.doc_id", "w.text_hash", "item_id", "item_words", "shifts", word_hashes(F.col("text")).alias("words"))
-    equal = F.filter(F.sequence(F.lit(0), F.size("item_words") - 1), lambda j: F.exists(
-        "shifts", lambda d: (d + j >= 0) & (F.get("words", d + j) == F.get("item_words", j))))
-    return found.select("doc_id", "text_hash", "item_id", F.size("item_words").alias("item_length"), F.size(equal).alias("equal_words")) \
+    def equal_words(shift: Column) -> Column:
+        near = F.filter("shifts", lambda d: F.abs(d - shift) <= MOVED)
+        return let(near, lambda ds: F.size(F.filter(F.sequence(F.lit(0), F.size("item_words") - 1), lambda j: F.exists(
+            ds, lambda d: (d + j >= 0) & (F.get("words", d + j) == F.get("item_words", j))))))
+
+    equal = F.array_max(F.transform("shifts", equal_words))
+    return found.select("doc_id", "text_hash", "item_id", F.size("item_words").alias("item_length"), equal.alias("equal_words")) \
         .where(F.col("equal_words") >= F.least(F.lit(enough_words), F.ceil(F.col("item_length") * min_share))).distinct()
 
 
