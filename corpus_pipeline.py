@@ -9,17 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm.common import documents, keep_marked, text_hash, written
+from tagloom.llm.common import bound_batches, documents, keep_marked, text_hash, written
 from tagloom.llm.decontamination import find_contamination
 from tagloom.llm.language_id import UNDETERMINED, fit_languages, identify
 from tagloom.llm.near_duplicates import group_near_duplicates
 from tagloom.llm.packing import TOKENIZER, pack_documents
-from tagloom.llm.pseudonyms import pseudonymize
+from tagloom.llm.pseudonyms import pseudonymize, session_key
 from tagloom.llm.tokens import tokenizer_path
 from tagloom.sources.tables import read_table
 
-PSEUDONYM_KEY = "corpus"
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without the documents whose language can't be told.
@@ -27,6 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Those are texts without a letter, and texts without a ``lang`` for which the prediction is less sure than for all
     but a thousandth of the texts with one. If no document has a ``lang`` to learn from, all with a letter stay.
     """
+    bound_batches(spark)
     model = fit_languages(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -43,8 +42,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     without a doc_id stay, as they are in no group.
     """
     first = group_near_duplicates(docs).where("first and doc_id is not null").select("doc_id", "text_hash").distinct()
-    named = keep_marked(docs, first, "left_semi").withColumn("text_hash", text_hash()).dropDuplicates(["doc_id", "text_hash"])
-    return named.drop("text_hash").union(docs.where(F.col("doc_id").isNull()))
+    key = "_".join([*docs.columns, "hash"])  # no column has that name
+    named = keep_marked(docs, first, "left_semi").withColumn(key, text_hash()).dropDuplicates(["doc_id", key])
+    return named.drop(key).union(docs.where(F.col("doc_id").isNull()))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with pseudonyms in place of personal data."""
-    return pseudonymize(docs, PSEUDONYM_KEY)
+    return pseudonymize(docs, session_key(spark))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
