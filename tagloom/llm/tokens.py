@@ -23,10 +23,10 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-#: A word with a mark behind it. Both tokenizers split there too, so the parts have the same ids as the whole.
-MARKED = re.compile(r"( ?[^\W_]+)([.,;:!?]+)")
-#: A digit of the N'Ko script, which no word of letters holds and no letter joins: words with it between them are encoded in one go.
+#: A digit of the N'Ko script. Both tokenizers split between digits and letters or marks, so words without digits can be
+#: encoded in one go with it between them.
 BETWEEN, TOGETHER = "\u07c0", 50
+MARKS = " .,;:!?\"'()-"
 
 
 class WordTokenizer:
@@ -51,15 +51,12 @@ class WordTokenizer:
         return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, new: list[str]) -> None:
-        """Adds the ids of words; a word with a mark behind it gets those of its two parts, one in capitals those of its lower case."""
+        """Adds the ids of words."""
         known = self.words
-        parts = {w: m.groups() for w in new if (m := MARKED.fullmatch(w))}
-        if self.same_in_lower_case:
-            parts = {w: tuple(p.lower() if p.isascii() else p for p in parts.get(w, (w,))) for w in new}
-        needed = {p for w in new for p in parts.get(w, (w,)) if p not in known}
-        plain = [p for p in needed if p.removeprefix(" ").isalpha()]
-        others = list(needed.difference(plain))
-        known.update(zip(others, self._ids(others)))
+        plain = [w for w in new if w.strip(MARKS).isalpha()]
+        if len(plain) < len(new):
+            others = list(set(new).difference(plain))
+            known.update(zip(others, self._ids(others)))
         groups = [plain[k : k + TOGETHER] for k in range(0, len(plain), TOGETHER)]
         mark, step = self._ids([BETWEEN])[0], self.kind.itemsize
         first, *rest = np.frombuffer(mark, self.kind)
@@ -68,13 +65,13 @@ class WordTokenizer:
             at = np.flatnonzero(own == first)
             for k, x in enumerate(rest, 1):
                 at = at[own.take(at + k, mode="clip") == x]
-            cuts = [-len(mark), *(at * step).tolist(), len(ids)]
-            known.update({w: ids[a + len(mark) : b] for w, a, b in zip(words, cuts, cuts[1:])})
-        known.update({w: b"".join([known[p] for p in ps]) for w, ps in parts.items()})
+            ends = (at * step).tolist()
+            starts = (at * step + len(mark)).tolist()
+            known.update(zip(words, [ids[a:b] for a, b in zip([0, *starts], [*ends, len(ids)])]))
 
     def encode(self, texts: list[str | None], end: int) -> list[np.ndarray]:
         """The ids of every text, followed by ``end``; a null text has only that."""
-        split = [[] if self.special(t or "") else self.pieces(t or "") for t in texts]
+        split = [[] if self.special(t or "") else self.pieces(t.lower() if self.same_in_lower_case and t and t.isascii() else t or "") for t in texts]
         if len(self.words) > CACHED_WORDS:  # the words of the texts at hand stay, frequent ones among them
             self.words = {w: self.words[w] for words in split for w in words if w in self.words}
         known = self.words
