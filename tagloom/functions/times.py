@@ -84,10 +84,6 @@ def utc_hour(ts) -> Column:
     return (micros_of_day(ts) / F.lit(3_600_000_000)).cast("int")
 
 
-def utc_minute(ts) -> Column:
-    return ((micros_of_day(ts) / F.lit(60_000_000)).cast("int") % 60).cast("int")
-
-
 def utc_text(ts) -> Column:
     """'yyyy-MM-dd HH:mm:ss' of a timestamp in UTC."""
     seconds = F.floor(F.unix_micros(col_(ts)) / F.lit(MICROS_PER_SECOND))

@@ -43,14 +43,6 @@ def to_long(profiles: DataFrame) -> DataFrame:
     return profiles.select("entity_id", F.explode("tag_ids").alias("tag_id"))
 
 
-def to_comma_lists(profiles: DataFrame) -> DataFrame:
-    """Profile lists in the stored text form ('u_<id>', 'a,b,c')."""
-    return profiles.select(
-        F.concat(F.lit("u_"), F.col("entity_id").cast("string")).alias("user_id"),
-        F.array_join(F.transform("tag_ids", lambda t: t.cast("string")), ",").alias("tag_ids"),
-    )
-
-
 def merge_profiles(stored: DataFrame, new: DataFrame, catalog: DataFrame, mode: str = "replace",
                    dimensions: list[int] | None = None) -> DataFrame:
     """Merge new assignments into stored (entity_id, tag_id) rows.
