@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.times import as_date
-from tagloom.sources.tables import row_bound
+from tagloom.sources.tables import broadcast_if_small
 
-MAX_HOLIDAYS = 1_000_000
+#: Holidays up to which they are broadcast.
+MAX_BROADCAST = 1_000_000
 
 
 def iso_weekday(d) -> F.Column:
@@ -20,7 +21,6 @@ def date_dimension(spark: SparkSession, holidays: DataFrame, start, end) -> Data
     start, end = as_date(start), as_date(end)
     n = (end - start).days + 1
     days = spark.range(n).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("day"))
-    row_bound(holidays, MAX_HOLIDAYS)
     d = F.col("day")
     first = F.trunc(d, "month")
     wom = F.floor((F.dayofmonth(d) - 1 + iso_weekday(first) - 1) / 7) + 1
@@ -33,7 +33,7 @@ def date_dimension(spark: SparkSession, holidays: DataFrame, start, end) -> Data
         F.month(d).cast("int").alias("month"), F.quarter(d).cast("int").alias("quarter"),
     )
     hol = holidays.select(F.col("day"), "holiday_name", "is_workday")
-    joined = cal.join(F.broadcast(hol), "day", "left")
+    joined = cal.join(broadcast_if_small(hol, MAX_BROADCAST), "day", "left")
     day_type = (
         F.when(~F.col("is_workday"), F.lit("holiday"))
         .when(F.col("is_workday"), F.lit("workday"))

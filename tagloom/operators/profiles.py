@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.text import mask_middle, mask_name
 from tagloom.operators.catalog import LIVE, VALUE_LEVEL, DIMENSION_LEVEL, tag_parents
+from tagloom.operators.relational import add_sequence
 from tagloom.session import cut_lineage
-from tagloom.sources.tables import row_bound
+from tagloom.sources.tables import broadcast_if_small
 
-MAX_CATALOG = 1_000_000  # catalog rows broadcast to the tasks
-MAX_TERMS = 1_000_000
+#: Catalog rows, terms or leaves up to which they are broadcast; more of them are joined by a shuffle.
+MAX_BROADCAST = 1_000_000
+#: The dimension of stored tags that the catalog doesn't hold.
+NO_DIMENSION = -1
 
 
 def import_profile_lists(profile_tags: DataFrame) -> DataFrame:
@@ -38,42 +41,29 @@ def profile_lists(assignments: DataFrame) -> DataFrame:
     return assignments.groupBy("entity_id").agg(F.array_sort(F.collect_set("tag_id")).alias("tag_ids"))
 
 
-def to_long(profiles: DataFrame) -> DataFrame:
-    """Profile lists back to (entity_id, tag_id)."""
-    return profiles.select("entity_id", F.explode("tag_ids").alias("tag_id"))
+def with_dimensions(profile: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(entity_id, tag_id) rows with each tag's parent in the catalog, in any state, or ``NO_DIMENSION``."""
+    parents = broadcast_if_small(tag_parents(catalog), MAX_BROADCAST)
+    return profile.join(parents, "tag_id", "left").select(
+        "entity_id", F.coalesce("dimension_id", F.lit(NO_DIMENSION)).cast("bigint").alias("dimension_id"), "tag_id")
 
 
-def merge_profiles(stored: DataFrame, new: DataFrame, catalog: DataFrame, mode: str = "replace",
-                   dimensions: list[int] | None = None) -> DataFrame:
-    """Merge new assignments into stored (entity_id, tag_id) rows.
+def merge_assignments(stored: DataFrame, new: DataFrame, dimensions: list[int], mode: str = "replace") -> DataFrame:
+    """Merge new (entity_id, dimension_id, tag_id) rows into stored ones.
 
-    replace: for entities present in ``new``, stored tags of the refreshed
-    dimensions are dropped before the new tags are added. append: only adds.
-    Entities absent from ``new`` keep their tags. Tags are exact ids. The
-    result has one row per entity with a non-empty sorted, distinct list, so
-    merging the output with the same ``new`` again changes nothing.
+    replace: entities present in ``new`` lose their stored tags of ``dimensions`` before the new tags are added.
+    append: only adds. Entities absent from ``new`` keep their tags. Tags are exact ids. Merging the result with the same
+    ``new`` again changes nothing.
     """
     if mode not in ("replace", "append"):
         raise ValueError("mode must be 'replace' or 'append'")
-    row_bound(catalog, MAX_CATALOG)
-    if dimensions is None:
-        dimensions = [r[0] for r in new.select("dimension_id").distinct().collect()]
-    old = stored.select("entity_id", "tag_id").join(F.broadcast(tag_parents(catalog)), "tag_id", "left")
-    rows = (
-        old.select("entity_id", "tag_id", "dimension_id", F.lit(False).alias("is_new"))
-        .unionByName(new.select("entity_id", "tag_id", "dimension_id", F.lit(True).alias("is_new")))
-    )
-    grouped = rows.groupBy("entity_id").agg(
-        F.max("is_new").alias("refreshed"),
-        F.collect_list(F.struct("tag_id", "dimension_id", "is_new")).alias("items"),
-    )
-    if mode == "replace" and dimensions:
-        dims = F.array(*[F.lit(int(d)).cast("bigint") for d in dimensions])
-        keep = F.filter("items", lambda x: x["is_new"] | ~(F.col("refreshed") & F.coalesce(F.array_contains(dims, x["dimension_id"]), F.lit(False))))
-    else:
-        keep = F.col("items")
-    tags = F.array_sort(F.array_distinct(F.transform(keep, lambda x: x["tag_id"])))
-    return grouped.select("entity_id", tags.alias("tag_ids")).where(F.size("tag_ids") > 0)
+    columns = ["entity_id", "dimension_id", "tag_id"]
+    rows = stored.select(*columns, F.lit(False).alias("is_new")).unionByName(new.select(*columns, F.lit(True).alias("is_new")))
+    if mode == "replace":
+        refreshed = F.max("is_new").over(Window.partitionBy("entity_id"))
+        rows = rows.withColumn("refreshed", refreshed).where(
+            F.col("is_new") | ~F.col("refreshed") | ~F.col("dimension_id").isin([int(d) for d in dimensions]))
+    return rows.select(*columns).distinct()
 
 
 def profile_wide(assignments: DataFrame, columns: dict[str, int]) -> DataFrame:
@@ -91,7 +81,6 @@ def composite_groups(terms: DataFrame) -> DataFrame:
     connector (and, unknown, null) starts a new group. The last term's
     connector is ignored.
     """
-    row_bound(terms, MAX_TERMS)
     w = Window.partitionBy("merge_tag_id").orderBy("id")
     conn = F.lower(F.trim("conditions"))
     starts = F.when(F.lag(conn).over(w) == "or", 0).otherwise(1)
@@ -107,7 +96,7 @@ def tag_composites(profile: DataFrame, terms: DataFrame) -> DataFrame:
     """(entity_id, composite_id) for every composite whose every group holds a tag of the entity."""
     groups = composite_groups(terms)
     return (
-        profile.select("entity_id", "tag_id").join(F.broadcast(groups), "tag_id")
+        profile.select("entity_id", "tag_id").join(broadcast_if_small(groups, MAX_BROADCAST), "tag_id")
         .groupBy("entity_id", "composite_id")
         .agg(F.count_distinct("grp").alias("met"), F.max("groups").alias("groups"))
         .where(F.col("met") == F.col("groups"))
@@ -118,9 +107,8 @@ def tag_composites(profile: DataFrame, terms: DataFrame) -> DataFrame:
 def audience_any(profile: DataFrame, leaves: DataFrame) -> DataFrame:
     """Entities holding any of the leaf tags, with the number of distinct leaves held."""
     leaf_ids = leaves.select(F.col("leaf_id").alias("tag_id")).distinct()
-    row_bound(leaf_ids, MAX_CATALOG)
     return (
-        profile.select("entity_id", "tag_id").join(F.broadcast(leaf_ids), "tag_id")
+        profile.select("entity_id", "tag_id").join(broadcast_if_small(leaf_ids, MAX_BROADCAST), "tag_id")
         .groupBy("entity_id").agg(F.count_distinct("tag_id").alias("matched"))
     )
 
@@ -158,10 +146,9 @@ def tag_coverage(profile: DataFrame, catalog: DataFrame) -> DataFrame:
     A rollup over (dimension, tag) of the profile counts distinct holders per
     tag, per dimension (of its level-5 children, any state) and in total.
     """
-    row_bound(catalog, MAX_CATALOG)
     children = catalog.where(F.col("level") == VALUE_LEVEL).select(F.col("id").alias("tag_id"), F.col("pid").alias("dimension_id"))
     counts = (
-        profile.select("entity_id", "tag_id").join(F.broadcast(children), "tag_id", "left")
+        profile.select("entity_id", "tag_id").join(broadcast_if_small(children, MAX_BROADCAST), "tag_id", "left")
         .rollup("dimension_id", "tag_id")
         .agg(F.count_distinct("entity_id").alias("entities"), F.grouping_id().alias("_level"))
     )
@@ -192,10 +179,9 @@ def attach_members(keys: DataFrame, members: DataFrame, key: str = "entity_id")
 def sample_members(profile: DataFrame, members: DataFrame, catalog: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` holders with the smallest ids of every live value tag, masked."""
     values = catalog.where((F.col("state") == LIVE) & (F.col("level") == VALUE_LEVEL)).select(F.col("id").alias("tag_id"))
-    row_bound(values, MAX_CATALOG)
     w = Window.partitionBy("tag_id").orderBy("entity_id")
     sample = (
-        profile.join(F.broadcast(values), "tag_id")
+        profile.join(broadcast_if_small(values, MAX_BROADCAST), "tag_id")
         .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     )
     joined = attach_members(sample, members.select("id", "username", "mobile"))
@@ -218,15 +204,15 @@ def export_rows(audience: DataFrame, members: DataFrame, mask: bool = True) -> D
 
 
 def paginate(audience: DataFrame, page: int = 1, size: int = 15, order: str = "entity_id") -> DataFrame:
-    """Rows offset+1 .. offset+size of the audience in ``order``, with positions and the total."""
+    """Rows offset+1 .. offset+size of the audience in ``order``, with positions and the total.
+
+    Positions come from a distributed sort, so a deep page costs no more than the first.
+    """
     offset = max(0, (page - 1) * size)
-    total = audience.count()
-    rows = audience.orderBy(order).offset(offset).limit(size)
-    w = Window.orderBy(order)
-    return rows.select(
-        (F.row_number().over(w) + F.lit(offset)).cast("bigint").alias("position"),
-        order, F.lit(total).cast("bigint").alias("total"),
-    )
+    placed = add_sequence(audience, [order], keep=(order,))
+    total = placed.count()
+    return placed.where(F.col("seq").between(offset + 1, offset + size)).select(
+        F.col("seq").alias("position"), order, F.lit(total).cast("bigint").alias("total"))
 
 
 def tag_edges(catalog: DataFrame) -> DataFrame:
@@ -246,8 +232,7 @@ def tag_edges(catalog: DataFrame) -> DataFrame:
 
 def portraits(profile: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per entity, the distinct parent-child edges above its tags, with child counts."""
-    row_bound(catalog, MAX_CATALOG)
-    edges = profile.select("entity_id", "tag_id").join(F.broadcast(tag_edges(catalog)), "tag_id") \
+    edges = profile.select("entity_id", "tag_id").join(broadcast_if_small(tag_edges(catalog), MAX_BROADCAST), "tag_id") \
         .select("entity_id", "parent_id", "child_id", "child_name").distinct()
     w = Window.partitionBy("entity_id", "parent_id")
     return edges.withColumn("children", F.count("child_id").over(w).cast("bigint"))

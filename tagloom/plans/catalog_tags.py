@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from tagloom.operators import profiles as P
 from tagloom.operators.catalog import Dimension, find_dimension, live_dimensions
 from tagloom.operators.rules import assign, match_expr, range_expr
-from tagloom.plans.common import Tables, stored_profile
+from tagloom.plans.common import Tables, merge_into_store
 from tagloom.session import work_dir
 from tagloom.sources import fs
 from tagloom.sources.descriptors import descriptors
-from tagloom.sources.store import PartitionedTable, VersionedTable
+from tagloom.sources.store import PartitionedTable
 from tagloom.sources.tables import table_path
 
 
@@ -78,7 +78,7 @@ def tag_from_catalog(spark: SparkSession, root: str, store: str | None = None) -
     rows = reduce(DataFrame.unionByName, parts)
     refreshed = [dim.id for plans in by_table.values() for dim, _ in plans]
     catalog = t.tag_catalog.select("id", "pid").unionByName(t.tag_catalog_added.select("id", "pid"))
-    VersionedTable(spark, store).write(P.merge_profiles(stored_profile(t, store), rows, catalog, "replace", refreshed))
+    merge_into_store(t, store, rows, refreshed, catalog=catalog)
     return rows
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.operators.catalog import Dimension, load_dimensions
-from tagloom.operators.profiles import import_profile_lists, merge_profiles, to_long
-from tagloom.sources.store import VersionedTable
+from tagloom.operators.profiles import import_profile_lists, merge_assignments, with_dimensions
+from tagloom.sources.store import PartitionedTable
 from tagloom.sources.tables import read_table
 
 DEFAULT_AS_OF = "2019-10-01"
@@ -34,17 +34,19 @@ class Tables:
         return self._dims[key]
 
 
-def stored_profile(t: Tables, store: str | None) -> DataFrame:
-    """The current stored profile as (entity_id, tag_id): the store's version, else the imported lists."""
-    if store is not None:
-        table = VersionedTable(t.spark, store)
-        if table.exists():
-            return to_long(table.read())
-    return import_profile_lists(t.profile_tags)
-
-
 def merge_into_store(t: Tables, store: str, assignments: DataFrame, dimensions: list[int],
-                     mode: str = "replace") -> DataFrame:
-    """Merge assignments into the stored profile, stage the result and publish it in one step."""
-    merged = merge_profiles(stored_profile(t, store), assignments, t.tag_catalog, mode, dimensions)
-    return VersionedTable(t.spark, store).write(merged)
+                     mode: str = "replace", catalog: DataFrame | None = None) -> DataFrame:
+    """Merge assignments into the stored profile and publish the result in one step; return all stored assignments.
+
+    The store keeps (entity_id, dimension_id, tag_id) by dimension: only the files of ``dimensions``, which hold all of
+    ``assignments``, are read and written. An empty store starts from the imported lists. A tag stays in the dimension
+    that was its parent in ``catalog`` when it was stored.
+    """
+    table = PartitionedTable(t.spark, store)
+    if table.exists():
+        parts = [str(d) for d in dimensions]
+        stored = table.read(parts)
+    else:
+        parts = None
+        stored = with_dimensions(import_profile_lists(t.profile_tags), t.tag_catalog if catalog is None else catalog)
+    return table.replace(merge_assignments(stored, assignments, dimensions, mode), "dimension_id", parts)

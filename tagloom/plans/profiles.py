@@ -9,9 +9,8 @@ from tagloom.operators import profiles as P
 from tagloom.operators import taxonomy as X
 from tagloom.operators import tags as T
 from tagloom.operators.catalog import LIVE, VALUE_LEVEL
-from tagloom.plans.common import DEFAULT_AS_OF, Tables, stored_profile
+from tagloom.plans.common import DEFAULT_AS_OF, Tables, merge_into_store
 from tagloom.sources.files import write_delimited
-from tagloom.sources.store import VersionedTable
 from tagloom.session import work_dir
 
 MEMBER_DIMENSIONS = ("gender", "occupation", "political status", "marital status", "nationality",
@@ -50,23 +49,21 @@ def merge_profiles(spark: SparkSession, root: str, mode: str = "replace", store:
     t = Tables(spark, root)
     dim = t.dimension("gender")
     new = T.member_tag(t.members, "gender", dim)
-    merged = P.merge_profiles(P.import_profile_lists(t.profile_tags), new, t.tag_catalog, mode, [dim.id])
-    return VersionedTable(spark, store or work_dir(spark, "profiles")).write(merged)
+    return P.profile_lists(merge_into_store(t, store or work_dir(spark, "profiles"), new, [dim.id], mode))
 
 
 def build_user_profiles(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                         store: str | None = None) -> DataFrame:
     """Daily profile build: all ten dimensions merged into the stored profile, published in one step.
 
-    The stored profile is the store's current version, or the imported
-    comma lists when the store is empty. The merged profile is written as a
-    new version and then published, so a stop leaves the old one current.
+    The stored profile is what the store holds, or the imported comma lists
+    when it is empty. The new files of the ten dimensions are written first
+    and then published, so a stop leaves the old ones current.
     """
     t = Tables(spark, root)
     store = store or work_dir(spark, "profiles")
     rows, dims = all_assignments(t, as_of)
-    merged = P.merge_profiles(stored_profile(t, store), rows, t.tag_catalog, "replace", dims)
-    return VersionedTable(spark, store).write(merged)
+    return P.profile_lists(merge_into_store(t, store, rows, dims))
 
 
 def tag_composites(spark: SparkSession, root: str) -> DataFrame:
@@ -164,5 +161,4 @@ def profile_changes(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF)
     t = Tables(spark, root)
     rows, dims = all_assignments(t, as_of)
     stored = P.import_profile_lists(t.profile_tags)
-    merged = P.merge_profiles(stored, rows, t.tag_catalog, "replace", dims)
-    return P.profile_changes(stored, P.to_long(merged))
+    return P.profile_changes(stored, P.merge_assignments(P.with_dimensions(stored, t.tag_catalog), rows, dims))

@@ -88,13 +88,18 @@ class PartitionedTable:
         paths = [f"{self.path}/{folder}" for part, folder in manifest["parts"].items() if parts is None or part in parts]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def replace(self, df: DataFrame, column: str, parts: list[str], notes=None) -> DataFrame:
-        """Put the rows of ``df`` in place of the partitions ``parts``, which hold all of them; return the whole table."""
+    def replace(self, df: DataFrame, column: str, parts: list[str] | None = None, notes=None) -> DataFrame:
+        """Put the rows of ``df`` in place of the partitions ``parts``, which hold all of them; return the whole table.
+
+        Without ``parts`` the whole table is replaced.
+        """
         manifest = self._manifest()
         version = f"versions/{uuid.uuid4().hex}"
         stored = df.withColumn("stored_part", F.col(column).cast("string"))
         stored.hint("rebalance", "stored_part").write.partitionBy("stored_part").parquet(f"{self.path}/{version}")
         written = fs.file_names(self.spark, f"{self.path}/{version}")
+        if parts is None:
+            parts = [*manifest["parts"], *(name.removeprefix("stored_part=") for name in written)]
         kept = {p: folder for p, folder in manifest["parts"].items() if p not in parts}
         new = {p: f"{version}/stored_part={p}" for p in parts if f"stored_part={p}" in written}
         fs.write_text(self.spark, f"{self.path}/{POINTER}", json.dumps({"schema": df.schema.jsonValue(), "parts": kept | new, "notes": notes}))

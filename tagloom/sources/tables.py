@@ -20,14 +20,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def row_bound(df: DataFrame, limit: int) -> int:
-    """Count rows, failing when a table meant to be small is not."""
-    n = df.limit(limit + 1).count()
-    if n > limit:
-        raise ValueError(f"expected at most {limit} rows, found more")
-    return n
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int, max_bytes: int = 256 * 1024 * 1024) -> DataFrame:
     """Broadcast hint only when the table is proven small; else leave the join to a shuffle.
 

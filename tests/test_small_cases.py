@@ -64,14 +64,16 @@ def _catalog(spark):
 
 def test_merge_append_and_replace(spark):
     cat = _catalog(spark)
-    stored = spark.createDataFrame([(1, 150), (2, 50)], "entity_id bigint, tag_id bigint")
+    stored = P.with_dimensions(spark.createDataFrame([(1, 150), (2, 50), (2, 999), (3, 50)], "entity_id bigint, tag_id bigint"), cat)
     new = spark.createDataFrame([(1, 9, 50), (2, 9, 51)], "entity_id bigint, dimension_id bigint, tag_id bigint")
-    app = {r["entity_id"]: r["tag_ids"] for r in P.merge_profiles(stored, new, cat, "append").collect()}
-    assert app[1] == [50, 150]
-    rep = P.merge_profiles(stored, new, cat, "replace")
-    assert {r["entity_id"]: r["tag_ids"] for r in rep.collect()} == {1: [50, 150], 2: [51]}
-    again = P.merge_profiles(P.to_long(rep), new, cat, "replace")
-    assert sorted(again.collect()) == sorted(rep.collect())
+
+    def lists(rows):
+        return {r["entity_id"]: r["tag_ids"] for r in P.profile_lists(rows).collect()}
+
+    assert lists(P.merge_assignments(stored, new, [9], "append")) == {1: [50, 150], 2: [50, 51, 999], 3: [50]}
+    rep = P.merge_assignments(stored, new, [9])
+    assert lists(rep) == {1: [50, 150], 2: [51, 999], 3: [50]}
+    assert sorted(P.merge_assignments(rep, new, [9]).collect()) == sorted(rep.collect())
 
 
 def test_history_example_and_replay(spark):
