@@ -73,14 +73,16 @@ def clean_hits(lines: DataFrame, excluded=DEFAULT_EXCLUDED) -> DataFrame:
 
 def sessionize(hits: DataFrame, keys: list[str], time_col: str, tie_col: str,
                gap_seconds: int = SESSION_GAP_SECONDS, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-               last_stay_ms: int = LAST_STAY_MS) -> DataFrame:
+               last_stay_ms: int = LAST_STAY_MS, keep: tuple[str, ...] | None = None) -> DataFrame:
     """Add session_start, step and stay_ms to every hit.
 
     Per key, hits in (time, tie) order; a hit more than ``gap_seconds`` after
     the previous one starts a session (exactly the gap continues). Steps count
     from 1; stay is the milliseconds to the next hit of the session, and
-    ``last_stay_ms`` for a session's last hit.
+    ``last_stay_ms`` for a session's last hit. ``keep`` names the columns of the
+    hits to return, all by default; others aren't stored on the way.
     """
+    keep = tuple(hits.columns) if keep is None else keep
     gap = gap_seconds * 1_000_000
     bucket_us = bucket_seconds * 1_000_000
     us = F.unix_micros(F.col(time_col))
@@ -95,7 +97,7 @@ def sessionize(hits: DataFrame, keys: list[str], time_col: str, tie_col: str,
     df = df.select("*", F.max(F.when(F.col("_brk"), F.col("_rn"))).over(running).alias("_lbrn"),
                    F.max(F.when(F.col("_brk"), F.col("_t"))).over(running).alias("_lbt"))
     # The windowed hits feed both the bucket summaries and the final rows; materialise them once.
-    df = cut_lineage(df)
+    df = cut_lineage(df.select(*dict.fromkeys([*keys, *keep]), "_t", "_b", "_next", "_rn", "_brk", "_lbrn", "_lbt"))
 
     summary = df.groupBy(*keys, "_b").agg(
         F.min("_t").alias("first_t"), F.max("_t").alias("last_t"), F.count("*").alias("n"),
@@ -133,7 +135,7 @@ def sessionize(hits: DataFrame, keys: list[str], time_col: str, tie_col: str,
     gap_next = F.col("_next") - F.col("_t")
     local_stay = F.when(gap_next <= gap, F.floor(gap_next / 1000)).otherwise(F.lit(last_stay_ms))
     out = joined.select(
-        *[c for c in hits.columns],
+        *keep,
         F.timestamp_micros(F.coalesce(F.col("_lbt"), F.col("head_start"))).alias("session_start"),
         F.when(F.col("_lbrn").isNull(), F.col("head_offset") + F.col("_rn"))
         .otherwise(F.col("_rn") - F.col("_lbrn") + 1).cast("int").alias("step"),
@@ -143,11 +145,13 @@ def sessionize(hits: DataFrame, keys: list[str], time_col: str, tie_col: str,
 
 
 PAGE_VIEW_COLUMNS = ("guid", "session_start", "step", "time_local", "request", "remote_addr", "referrer", "stay_ms")
+#: What page views take over from hits.
+HIT_COLUMNS = ("guid", "time_local", "request", "remote_addr", "referrer")
 
 
 def page_views(hits: DataFrame, keys: tuple[str, ...] = (), bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Sessions of clean hits per visitor (and ``keys``), ties by line text."""
-    pv = sessionize(hits, [*keys, "guid"], "time_local", "line", bucket_seconds=bucket_seconds)
+    pv = sessionize(hits, [*keys, "guid"], "time_local", "line", bucket_seconds=bucket_seconds, keep=(*keys, *HIT_COLUMNS))
     return pv.select(*keys, *PAGE_VIEW_COLUMNS)
 
 

@@ -8,13 +8,16 @@ the rank of their centre.
 from __future__ import annotations
 
 import math
+import uuid
+from functools import reduce
+from operator import xor
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.clustering import BisectingKMeans, KMeans, KMeansModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import (IndexToString, MinMaxScaler, OneHotEncoder, PCA, StringIndexer,
+from pyspark.ml.feature import (IndexToString, MinMaxScaler, MinMaxScalerModel, OneHotEncoder, PCA, StringIndexer,
                                 VectorAssembler, VectorIndexer)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tagloom.session import cut_lineage
 from tagloom.sources import fs
+from tagloom.sources.store import POINTER
 
 # Colours and product types encoded by shopping features (1-based positions),
 # and those that label a line as bought by a female shopper.
@@ -95,7 +99,7 @@ def scale_min_max(df: DataFrame, columns: list[str], model_path: str | None = No
     """Each column rescaled to [0, 1] over the whole table; a constant column gives 0.5."""
     staged = assemble(df, columns, "_v")
     scaler = MinMaxScaler(inputCol="_v", outputCol="_s")
-    model = fit_or_load(scaler, staged, model_path, "minmax")
+    model = fit_or_load(scaler, staged, model_path, MinMaxScalerModel)
     out = model.transform(staged).withColumn("_a", vector_to_array("_s"))
     return out.select(*[c for c in df.columns if c not in columns],
                       *[F.col("_a")[i].alias(c) for i, c in enumerate(columns)])
@@ -118,28 +122,36 @@ def normalize_columns(df: DataFrame, columns: list[str], p: float = 1.0, names=N
 
 # ---- clustering --------------------------------------------------------------
 
-def fit_or_load(estimator, df: DataFrame, path: str | None, kind: str):
-    """Load the model saved at ``path`` when present, else fit it and save it there."""
-    model_class = {"kmeans": KMeansModel, "minmax": None}.get(kind)
-    if path is not None and fs.exists(df.sparkSession, path):
-        if kind == "minmax":
-            from pyspark.ml.feature import MinMaxScalerModel
-            return MinMaxScalerModel.load(path)
-        return model_class.load(path)
+def fit_or_load(estimator, df: DataFrame, path: str | None, model_class):
+    """The model published under ``path``, else one fitted on ``df``, which is then saved and published there.
+
+    A model is published once it is complete, so what a stop leaves behind is never loaded.
+    """
+    spark = df.sparkSession
+    saved = fs.read_text(spark, f"{path}/{POINTER}") if path else None
+    if saved:
+        return model_class.load(f"{path}/{saved}")
     model = estimator.fit(df)
-    if path is not None:
-        model.write().overwrite().save(path)
+    if path:
+        name = uuid.uuid4().hex
+        model.save(f"{path}/{name}")
+        fs.write_text(spark, f"{path}/{POINTER}", name)
     return model
 
 
+def weighted_points(points: DataFrame, columns: list[str]) -> DataFrame:
+    """Each distinct point once, as ``features``, with its number of rows as ``weight``; scores have few distinct points."""
+    return assemble(points.groupBy(*columns).agg(F.count("*").cast("double").alias("weight")), columns)
+
+
 def kmeans(points: DataFrame, columns: list[str], k: int, seed: int = 1, max_iter: int = 20,
            tol: float = 1e-4, model_path: str | None = None) -> tuple[DataFrame, KMeansModel]:
     """Fit (or load) k-means on the columns and assign every row: adds 'cluster'."""
-    staged = assemble(points, columns, "_v").persist(StorageLevel.MEMORY_AND_DISK)
-    est = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_v", predictionCol="cluster")
-    model = fit_or_load(est, staged, model_path, "kmeans")
-    staged.unpersist()
-    return model.transform(assemble(points, columns, "_v")).drop("_v"), model
+    distinct = weighted_points(points, columns).persist(StorageLevel.MEMORY_AND_DISK)
+    est = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, weightCol="weight", predictionCol="cluster")
+    model = fit_or_load(est, distinct, model_path, KMeansModel)
+    distinct.unpersist()
+    return model.transform(assemble(points, columns)).drop("features"), model
 
 
 def nearest(columns: list[str], centres: list[list[float]]) -> tuple[Column, Column]:
@@ -151,24 +163,25 @@ def nearest(columns: list[str], centres: list[list[float]]) -> tuple[Column, Col
     return (F.array_position(arr, best) - 1).cast("int"), best
 
 
-def lloyd(assigned: DataFrame, columns: list[str]) -> tuple[DataFrame, list[list[float]]]:
-    """Run Lloyd steps until every row's cluster is the nearest mean of its cluster's rows.
+def settled_centres(points: DataFrame, columns: list[str], model: KMeansModel) -> list[list[float]]:
+    """The model's centres after as many Lloyd steps as it takes until each is the mean of the rows nearest to it.
 
-    Centres (k rows) are computed on the executors and collected; rows are
-    reassigned with a column expression, however many steps that takes, clusters numbered by their position
-    among the collected centres. Stops when no row moves.
+    A step is one aggregation of the distinct points to k rows. The steps end when an assignment comes back: either no
+    point has moved, or tied points would swing for ever by rounding.
     """
-    df = assigned
-    centres: list[list[float]] = []
+    distinct = cut_lineage(weighted_points(points, columns).drop("features"))
+    centres = [list(map(float, c)) for c in model.clusterCenters()]
+    seen: set[int] = set()
     while True:
-        rows = df.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in columns]).orderBy("cluster").collect()
+        cluster, _ = nearest(columns, centres)
+        means = [(F.sum(F.col(c).cast("double") * F.col("weight")) / F.sum("weight")).alias(c) for c in columns]
+        rows = distinct.withColumn("cluster", cluster).groupBy("cluster").agg(
+            *means, F.bit_xor(F.xxhash64("cluster", *columns)).alias("members")).orderBy("cluster").collect()
+        assignment = reduce(xor, (r["members"] for r in rows), 0)
+        if assignment in seen or not rows:
+            return centres
+        seen.add(assignment)
         centres = [[r[c] for c in columns] for r in rows]
-        idx, _ = nearest(columns, centres)
-        moved = df.withColumn("_new", idx).where(F.col("_new") != F.col("cluster")).limit(1).count()
-        if moved == 0:
-            break
-        df = cut_lineage(df.withColumn("cluster", idx))
-    return df, centres
 
 
 def centre_ranks(centres: list[list[float]], used: list[int]) -> dict[int, int]:
@@ -208,10 +221,10 @@ def segment_tags(df: DataFrame, model: KMeansModel, values, entity: str, dimensi
 
 def sweep_k(points: DataFrame, columns: list[str], ks=range(2, 11), seed: int = 1) -> DataFrame:
     """k-means cost for each k, with the elbow (largest second difference) chosen."""
-    staged = assemble(points, columns, "_v").persist(StorageLevel.MEMORY_AND_DISK)
+    staged = weighted_points(points, columns).persist(StorageLevel.MEMORY_AND_DISK)
     costs = {}
     for k in ks:
-        model = KMeans(k=k, seed=seed, featuresCol="_v").fit(staged)
+        model = KMeans(k=k, seed=seed, weightCol="weight").fit(staged)
         costs[k] = float(model.summary.trainingCost)
     staged.unpersist()
     inner = [k for k in ks if k - 1 in costs and k + 1 in costs]
@@ -221,10 +234,10 @@ def sweep_k(points: DataFrame, columns: list[str], ks=range(2, 11), seed: int =
 
 
 def bisecting(points: DataFrame, columns: list[str], k: int = 4, seed: int = 1) -> DataFrame:
-    staged = assemble(points, columns, "_v").persist(StorageLevel.MEMORY_AND_DISK)
-    model = BisectingKMeans(k=k, seed=seed, featuresCol="_v", predictionCol="cluster").fit(staged)
+    staged = weighted_points(points, columns).persist(StorageLevel.MEMORY_AND_DISK)
+    model = BisectingKMeans(k=k, seed=seed, weightCol="weight", predictionCol="cluster").fit(staged)
     staged.unpersist()
-    return model.transform(assemble(points, columns, "_v")).drop("_v")
+    return model.transform(assemble(points, columns)).drop("features")
 
 
 def rank_clusters(assigned: DataFrame, columns: list[str], values) -> DataFrame:

@@ -41,7 +41,7 @@ def sessionize(spark: SparkSession, root: str, out: str | None = None,
     out = out or work_dir(spark, "page-views")
     lines = Tables(spark, root).access_lines
     hits = C.clean_hits(lines)
-    pv = C.sessionize(hits, ["guid"], "time_local", "line", bucket_seconds=bucket_seconds)
+    pv = C.sessionize(hits, ["guid"], "time_local", "line", bucket_seconds=bucket_seconds, keep=(*C.HIT_COLUMNS, "dt"))
     return replace_days(pv.select(*C.PAGE_VIEW_COLUMNS, "dt"), out, "dt", days_of(lines)).select(*C.PAGE_VIEW_COLUMNS)
 
 
@@ -79,8 +79,7 @@ def clickstream_daily_etl(spark: SparkSession, root: str, days: list[str] | None
     parsed, _ = C.parse_access_log(lines.select("dt", "line").distinct())
     hits = parsed.where(F.col("valid") & ~F.col("request").isin(*C.DEFAULT_EXCLUDED)).select(
         "line", "guid", "remote_addr", "time_local", "request", "status", "referrer", "agent", "dt")
-    pv = C.sessionize(write(hits, "hits"), ["dt", "guid"], "time_local", "line")
-    views = write(pv.select("dt", *C.PAGE_VIEW_COLUMNS), "page_views")
+    views = write(C.page_views(write(hits, "hits"), ("dt",)), "page_views")
     return write(C.summarize_visits(views, ("dt",)), "visits").select("dt", "guid", "session_start", "in_time", "in_page", "out_time", "out_page",
                                  "page_visits")
 

@@ -99,9 +99,9 @@ def rfm_raw_clusters(spark: SparkSession, root: str, k: int = 3, normalize: bool
     cols = ["last_pay", "orders", "amount"]
     if normalize:
         per = M.normalize_columns(per, cols, 1.0)
-    assigned, _ = M.kmeans(per, cols, k=k, seed=seed, max_iter=100, tol=0.0)
-    assigned, _ = M.lloyd(assigned, cols)
-    return assigned.select("member_id", *cols, F.col("cluster").cast("int"))
+    assigned, model = M.kmeans(per, cols, k=k, seed=seed, max_iter=100, tol=0.0)
+    cluster, _ = M.nearest(cols, M.settled_centres(assigned, cols, model))
+    return assigned.select("member_id", *cols, cluster.alias("cluster"))
 
 
 def _rfm_points(t: Tables, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -120,10 +120,9 @@ def score_with_saved_model(spark: SparkSession, root: str, model_path: str | Non
 def cluster_kmeans(spark: SparkSession, root: str, k: int = 4, seed: int = 1) -> DataFrame:
     """k-means on RFM scores run to a fixed point, with each row's distance to its centre."""
     t = Tables(spark, root)
-    assigned, _ = M.kmeans(_rfm_points(t), RFM_POINTS, k=k, seed=seed, max_iter=100, tol=0.0)
-    assigned, centres = M.lloyd(assigned, RFM_POINTS)
-    _, d2 = M.nearest(RFM_POINTS, centres)
-    return assigned.select("member_id", F.col("cluster").cast("int"), F.sqrt(d2).alias("distance"))
+    assigned, model = M.kmeans(_rfm_points(t), RFM_POINTS, k=k, seed=seed, max_iter=100, tol=0.0)
+    cluster, d2 = M.nearest(RFM_POINTS, M.settled_centres(assigned, RFM_POINTS, model))
+    return assigned.select("member_id", cluster.alias("cluster"), F.sqrt(d2).alias("distance"))
 
 
 def sweep_k(spark: SparkSession, root: str, seed: int = 1) -> DataFrame:

@@ -4,9 +4,14 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
+from tagloom.operators import ml as M
 from tagloom.plans import segments as G
+from tagloom.plans.common import Tables
+from tagloom.sources import fs
+from tagloom.sources.store import POINTER
 
 
 def _points(spark, root):
@@ -46,23 +51,55 @@ def test_raw_clusters_nearest_mean(spark, sf001, normalize):
         assert d[r["cluster"]] <= min(d.values()) * (1 + 1e-9) + 1e-9
 
 
-def _segment_laws(spark, rows, points):
-    by_point = {}
+def _check_segments(rows, points, model, values):
+    """Equal points share a tag, each is in the cluster of a nearest centre, and ranks and tags follow the sums of the centres."""
+    centres = np.array(model.clusterCenters())
+    assert {r["entity_id"] for r in rows} == set(points)
+    members = {}
     for r in rows:
-        by_point.setdefault(points[r["entity_id"]], set()).add(r["tag_id"])
-    assert all(len(v) == 1 for v in by_point.values())
-    sums = {}
-    for r in rows:
-        sums.setdefault(r["rank"], []).append(sum(points[r["entity_id"]]))
-    means = [np.mean(sums[k]) for k in sorted(sums)]
-    return means
-
-
-def test_rfm_segments_laws(spark, sf001):
-    rows = G.rfm_segments(spark, sf001).collect()
-    pts = _points(spark, sf001)
-    assert {r["entity_id"] for r in rows} == set(pts)
-    _segment_laws(spark, rows, pts)
+        members.setdefault((r["rank"], r["tag_id"]), set()).add(tuple(map(float, points[r["entity_id"]])))
+    assert sorted(rank for rank, _ in members) == list(range(1, len(members) + 1))
+    assert sum(map(len, members.values())) == len(set().union(*members.values()))
+    by_rule = {v.rule: v.tag_id for v in values}
+    sums = []
+    for (rank, tag), held in sorted(members.items()):
+        assert tag == by_rule[str(rank)]
+        away = np.linalg.norm(np.array(sorted(held))[:, None] - centres[None], axis=2)
+        own = np.flatnonzero((away <= away.min(axis=1, keepdims=True) + 1e-9).all(axis=0))
+        assert len(own)
+        sums.append(centres[own].sum(axis=1).max())
+    assert all(high >= low - 1e-9 for high, low in zip(sums, sums[1:]))
+
+
+def _published(spark, path):
+    return KMeansModel.load(f"{path}/{fs.read_text(spark, path + '/' + POINTER)}")
+
+
+def test_rfm_segments_laws(spark, sf001, scratch):
+    rows = G.rfm_segments(spark, sf001, models=scratch).collect()
+    _check_segments(rows, _points(spark, sf001), _published(spark, f"{scratch}/rfm_segments/2019-10-01"),
+                    Tables(spark, sf001).dimension("customer value").values)
+
+
+def test_rfe_segments_laws(spark, sf001, scratch):
+    rows = G.rfe_segments(spark, sf001, models=scratch).collect()
+    scores = {r["member_id"]: [r["r_score"], r["f_score"], r["e_score"]] for r in G.rfe_scores(spark, sf001).collect()}
+    table = np.array(list(scores.values()), dtype=float)
+    low, width = table.min(axis=0), np.ptp(table, axis=0)
+    scaled = np.where(width > 0, (table - low) / np.where(width > 0, width, 1), 0.5)
+    _check_segments(rows, dict(zip(scores, scaled.tolist())), _published(spark, f"{scratch}/rfe_segments/2019-10-01/kmeans"),
+                    Tables(spark, sf001).dimension("engagement").values)
+
+
+def test_half_saved_model_is_not_loaded(spark, scratch, monkeypatch):
+    points = spark.createDataFrame([(float(k % 5), float(k % 3)) for k in range(30)], "a double, b double")
+    monkeypatch.setattr(M.fs, "write_text", lambda *_: 1 / 0)  # a stop just before the model is published
+    with pytest.raises(ZeroDivisionError):
+        M.kmeans(points, ["a", "b"], 2, model_path=scratch + "/m")
+    monkeypatch.undo()
+    first, _ = M.kmeans(points, ["a", "b"], 2, model_path=scratch + "/m")
+    again, _ = M.kmeans(points, ["a", "b"], 5, model_path=scratch + "/m")
+    assert sorted(first.collect()) == sorted(again.collect())
 
 
 def test_price_segments_are_contiguous_and_ordered(spark, sf001):
@@ -91,9 +128,16 @@ def test_saved_model_is_reused(spark, sf001, scratch):
     assert sorted(a.collect()) == sorted(b.collect())
 
 
-def test_bisecting_at_most_k(spark, sf001):
-    rows = G.cluster_bisecting(spark, sf001, k=4).collect()
-    assert len({r["cluster"] for r in rows}) <= 4
+def test_bisecting_splits_points_apart(spark, sf001):
+    pts = _points(spark, sf001)
+    clusters = {}
+    for r in G.cluster_bisecting(spark, sf001, k=4).collect():
+        clusters.setdefault(r["cluster"], []).append(pts[r["member_id"]])
+    assert 2 <= len(clusters) <= 4 and sum(map(len, clusters.values())) == len(pts)
+    # equal points stay together, and clusters are tighter than the whole
+    assert sum(len(set(c)) for c in clusters.values()) == len(set(pts.values()))
+    spread = [((np.array(c, float) - np.mean(c, axis=0)) ** 2).sum() for c in (*clusters.values(), list(pts.values()))]
+    assert sum(spread[:-1]) < 0.7 * spread[-1]
 
 
 def test_rank_clusters_order(spark, sf001):
@@ -187,8 +231,8 @@ def test_auc_is_mann_whitney(spark, sf001):
 def test_shopping_gender_equals_vote(spark, sf001):
     tags = {r["entity_id"]: r["tag_id"] for r in G.tag_shopping_gender(spark, sf001).collect()}
     votes = {r["member_id"]: r["class"] for r in G.tag_by_vote(spark, sf001).collect()}
-    assert set(tags) == set(votes)
-    assert len(set(tags.values())) <= 2
+    tag_of = {int(v.rule): v.tag_id for v in Tables(spark, sf001).dimension("shopping gender").values if v.rule in ("0", "1")}
+    assert tags == {member: tag_of[int(vote)] for member, vote in votes.items()}
 
 
 def test_regression_within_train_range(spark, sf001):

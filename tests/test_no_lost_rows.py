@@ -1,6 +1,7 @@
 """Rows that caps, clocks or stops must not lose. All inputs are made up for the tests."""
 
-import pytest
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from tagloom.operators import ml
@@ -75,24 +76,23 @@ def test_category_absent_from_training_is_predicted(spark):
     assert scored.count() == 1
 
 
-def test_a_stop_within_a_batch_neither_loses_nor_repeats_sessions(spark, scratch, monkeypatch):
-    def batch(rows):
-        return spark.createDataFrame(rows, "guid string, t string, dt string").select(
-            F.concat("guid", "t").alias("line"), "guid", F.lit("10.0.0.1").alias("remote_addr"), F.to_timestamp("t").alias("time_local"),
-            F.lit("/x").alias("request"), F.lit("-").alias("referrer"), "dt")
-
-    days = [batch([("a", "2019-09-05 23:50:00", "2019-09-05"), ("b", "2019-09-05 10:00:00", "2019-09-05")]),
-            batch([("a", "2019-09-06 00:10:00", "2019-09-06"), ("c", "2031-01-01 00:00:00", "2019-09-06")]),
-            batch([("b", "2019-09-12 10:00:00", "2019-09-12"), ("a", "2019-09-06 00:30:00", "2019-09-12")])]
-    state, out = sessions.SessionState(spark, f"{scratch}/state"), f"{scratch}/visits"
-    save = sessions.SessionState.save_meta
-    for k, rows in enumerate(days):
-        monkeypatch.setattr(sessions.SessionState, "save_meta", lambda self, meta: 1 / 0)
-        with pytest.raises(ZeroDivisionError):
-            sessions._emit(spark, state, out, rows, k, False, 4 * 86400)
-        monkeypatch.setattr(sessions.SessionState, "save_meta", save)
-        sessions._emit(spark, state, out, rows, k, False, 4 * 86400)
-    sessions._emit(spark, state, out, None, None, True, 4 * 86400)
-    visits = spark.read.parquet(f"{out}/*").groupBy("guid").agg(F.count("*"), F.sum("page_visits")).collect()
-    # the hit from 2031 closes nothing early: the last hit of "a" still finds its session open
+def test_a_stop_within_a_batch_neither_loses_nor_repeats_visits(spark, scratch):
+    days = {"2019-09-05": [("a", "2019-09-05 23:50:00"), ("b", "2019-09-05 10:00:00")],
+            "2019-09-06": [("a", "2019-09-06 00:10:00"), ("c", "2031-01-01 00:00:00")],
+            "2019-09-09": [("b", "2019-09-09 10:00:00"), ("a", "2019-09-06 00:30:00")]}
+
+    def run(close):
+        return sessions.stream_sessionize(spark, f"{scratch}/lines", f"{scratch}/state", f"{scratch}/visits", close=close)
+
+    for day, hits in days.items():
+        spark.createDataFrame([(LINE.format(guid=g, time=t, page="/x"),) for g, t in hits], "line string").coalesce(1) \
+            .write.parquet(f"{scratch}/lines/dt={day}")
+        run(False)
+        # as if the job had stopped after its last batch was written, but before that was noted
+        noted = Path(scratch, "state", "commits")
+        last = max((p.name for p in noted.iterdir() if p.name.isdigit()), key=int)
+        for name in (last, f".{last}.crc"):
+            (noted / name).unlink(missing_ok=True)
+    visits = run(True).groupBy("guid").agg(F.count("*"), F.sum("page_visits")).collect()
+    # the hit from 2031 closes nothing early: the last hit of "a" still finds its visit open
     assert sorted(map(tuple, visits)) == [("a", 1, 3), ("b", 2, 2), ("c", 1, 1)]
