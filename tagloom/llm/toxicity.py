@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,25 @@ from tagloom.llm.common import documents, fold_shifted, id_checksum, let, sample
 from tagloom.sources.tables import read_table
 
 WORD = re.compile(r"[^\W_]+")
+#: Letters of a term that any ending may follow; a shorter term must be the whole word.
 STEM_LENGTHS = range(4, 17)
 #: A misspelt term has at least so many letters; shorter ones have too many neighbours.
 FUZZY_LETTERS = 5
-#: What a match that stands in quotation marks weighs against one that doesn't.
+#: What a match that is quoted or reported weighs against one that isn't.
 QUOTED_WEIGHT = 0.25
-QUOTED = re.compile(r"\"[^\"\n]{1,300}\"|“[^”\n]{1,300}”|«[^»\n]{1,300}»|„[^“”\n]{1,300}[“”]")
+QUOTED = re.compile(r"\"[^\"\n]+\"|“[^”\n]+”|«[^»\n]+»|„[^“”\n]+[“”]")
+#: Words to each side of a match that tell whether its sentence reports an insult.
+WINDOW = 8
+SENTENCE_END = re.compile(r"[.!?\n]")
+#: Words by which a sentence reports what somebody else said or wrote, in English, German, French and Spanish.
+REPORTING = frozenset("""
+    called calls calling said says saying wrote writes shouted yelled insulted insult insults slur slurs quote quoted quotes reported reportedly
+    nannte nennt genannt sagte sagt schrieb schreibt rief beschimpfte beleidigte beleidigung zitat zitierte
+    appelé appelée traité traitée dit écrit écrivait crié insulté insulte injure citation
+    llamó llamado dijo dice escribió gritó insultó insulto cita citó
+""".split())
+#: A word like these right before a match makes it an insult to the reader, whatever the sentence reports.
+ADDRESS = frozenset("you your u ya du dein deine ihr euer tu ton ta vous votre tú usted ustedes".split())
 CACHED_WORDS = 1_000_000
 #: Labelled texts to learn from, for each label.
 PER_LABEL = 4000
@@ -28,20 +42,25 @@ PER_LABEL = 4000
 CLEAN_LEFT = 0.3
 #: What a misspelt term weighs as long as no labelled text tells, and how many texts that assumption counts for.
 FUZZY_WEIGHT, FUZZY_TEXTS = 0.45, 10
+#: How many terms may be expected that only chance has put into toxic texts alone.
+CHANCE_TERMS = 0.05
 
 
 class LexiconAutomaton:
     """The intersection of a lexicon's trie with the Levenshtein automaton of one edit, made deterministic as it is used.
 
-    A state is a set of (trie node, edits so far). ``match`` gives 0 if the word starts with a term, 1 if the whole word
-    is one edit from a term and has its first letter, else None.
+    A state is a set of (trie node, edits so far). ``match`` gives 0 if the word starts with a term or is a short one, 1 if
+    the whole word is one edit from a term and has its first letter, else None.
     """
 
     def __init__(self, terms: list[str]):
         self.children: list[dict[str, int]] = [{}]
         self.depth = [0]
         self.ends: set[int] = set()
+        self.short = {t for t in terms if len(t) < STEM_LENGTHS[0]}
         for term in terms:
+            if term in self.short:
+                continue
             node = 0
             for c in term:
                 if c not in self.children[node]:
@@ -67,6 +86,8 @@ class LexiconAutomaton:
         return frozenset(after)
 
     def match(self, word: str) -> int | None:
+        if word in self.short:
+            return 0
         state = self.start
         for c in word:
             after = self.moves.get((state, c))
@@ -82,6 +103,16 @@ class LexiconAutomaton:
         return 1 if any(n in self.ends and self.depth[n] >= FUZZY_LETTERS for n in near) else None
 
 
+def is_reported(text: str, first: int, match: re.Match) -> bool:
+    """Whether the match's sentence, from ``first`` on and up to WINDOW words behind it, reports an insult instead of being one."""
+    left = WORD.findall(SENTENCE_END.split(text[first : match.start()])[-1])
+    if left and left[-1] in ADDRESS:
+        return False
+    last = max((m.end() for m in islice(WORD.finditer(text, match.end()), WINDOW)), default=match.end())
+    right = WORD.findall(SENTENCE_END.split(text[match.end() : last])[0])
+    return not REPORTING.isdisjoint(left + right)
+
+
 class ToxicityModel:
     """Terms (word stems) and what a misspelt one weighs; ``known`` are words near a term that clean texts use."""
 
@@ -101,18 +132,20 @@ class ToxicityModel:
         return found
 
     def score(self, text: str | None) -> tuple[float, int]:
-        """A score from 0 to 1, and the number of matches. Quoted matches weigh less: a report of abuse isn't abuse."""
+        """A score from 0 to 1, and the number of matches. Quoted and reported matches weigh less: a report of abuse isn't abuse."""
         lower = (text or "").lower()
         if not any(self.weight(w) for w in set(WORD.findall(lower))):
             return 0.0, 0
         quotes = [m.span() for m in QUOTED.finditer(lower)]
-        total, count, q = 0.0, 0, 0
+        total, count, q, before = 0.0, 0, 0, deque(maxlen=WINDOW)
         for m in WORD.finditer(lower):
             if w := self.words.get(m.group()) or self.weight(m.group()):
                 while q < len(quotes) and quotes[q][1] <= m.start():
                     q += 1
-                total += w * (QUOTED_WEIGHT if q < len(quotes) and quotes[q][0] <= m.start() else 1.0)
+                quoted = q < len(quotes) and quotes[q][0] <= m.start()
+                total += w * (QUOTED_WEIGHT if quoted or is_reported(lower, before[0] if before else m.start(), m) else 1.0)
                 count += 1
+            before.append(m.start())
         return 1 - CLEAN_LEFT**total, count
 
 
@@ -120,8 +153,10 @@ def learn_lexicon(labelled: DataFrame, min_precision: float = 0.95, min_share: f
     """Word stems that mark toxic texts, from (text, toxic) rows, and the number of distinct toxic texts.
 
     Near copies count once: of the texts with the same smallest hash of a five-word run, one stays. A stem needs
-    ``min_share`` of the toxic texts (3 at least) and, with one more clean text than were seen, ``min_precision``. It is
-    lengthened as long as one continuation keeps nine tenths of its texts, so a term is no shorter than it must be.
+    ``min_share`` of the toxic texts (3 at least), more of them than chance would give to any of the stems tried, and
+    ``min_precision``. It is
+    lengthened as long as one continuation keeps nine tenths of its texts, so a term is no shorter than it must be. Words
+    too short for a stem are terms as they are.
     """
     words = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     runs = let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: fold_shifted(h, (0, 1, 2, 3, 4)))
@@ -131,22 +166,26 @@ def learn_lexicon(labelled: DataFrame, min_precision: float = 0.95, min_share: f
         found = {0: Counter(), 1: Counter()}
         for batch in batches:
             for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-                found[toxic].update({w[:k] for w in set(WORD.findall(text.lower())) for k in STEM_LENGTHS if k <= len(w)})
+                found[toxic].update({w[:k] for w in set(WORD.findall(text.lower())) for k in (STEM_LENGTHS if len(w) >= STEM_LENGTHS[0] else [len(w)]) if k <= len(w)})
                 found[toxic][""] += 1
         for toxic, c in found.items():
             yield pa.RecordBatch.from_arrays([pa.array(c.keys(), pa.string()), pa.array([toxic] * len(c), pa.int32()), pa.array(c.values(), pa.int64())],
                                              ["stem", "toxic", "texts"])
 
-    counts = apart.select("text", "toxic").mapInArrow(stems, "stem string, toxic int, texts bigint").groupBy("stem").agg(
+    counts = written(apart.select("text", "toxic").mapInArrow(stems, "stem string, toxic int, texts bigint").groupBy("stem").agg(
         F.sum(F.when(F.col("toxic") == 1, F.col("texts")).otherwise(0)).alias("bad"),
-        F.sum(F.when(F.col("toxic") == 0, F.col("texts")).otherwise(0)).alias("good"))
+        F.sum(F.when(F.col("toxic") == 0, F.col("texts")).otherwise(0)).alias("good")), "stem-counts")
     precise = (F.col("bad") >= 3) & (F.col("bad") >= min_precision * (F.col("bad") + F.col("good")))
     bad = {r["stem"]: (r["bad"], r["good"]) for r in counts.where(precise | (F.col("stem") == "")).collect()}
-    texts = bad.pop("", (0, 0))[0]
+    texts, clean = bad.pop("", (0, 0))
     least = max(3, min_share * texts)
+    if texts and clean:
+        tried = counts.where(F.col("bad") + F.col("good") >= 3).count()
+        least = max(least, math.log(max(1, tried) / CHANCE_TERMS) / math.log((texts + clean) / texts))
     longer = Counter()
     for stem, (n, _) in bad.items():
-        longer[stem[:-1]] = max(longer[stem[:-1]], n)
+        if len(stem) > STEM_LENGTHS[0]:
+            longer[stem[:-1]] = max(longer[stem[:-1]], n)
     terms = [s for s, (n, good) in bad.items()
              if n >= least and longer[s] < 0.9 * n and n / (n + good + 0.1) >= min_precision]
     # a stem whose own stem is a term adds nothing
