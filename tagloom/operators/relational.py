@@ -197,7 +197,8 @@ def spread_left_join(rows: DataFrame, lookup: DataFrame, key: str, row_id: str,
     """Left join with a narrow ``lookup`` of unique keys, where a few keys (or null) hold a large share of ``rows``.
 
     The rows of each key are dealt over ``spread`` tasks by a hash of ``row_id``; every one of them gets a copy of the lookup row.
+    The copies are always shuffled: Spark estimates their size without the factor ``spread`` and could broadcast far too many.
     """
     part = F.pmod(F.xxhash64(row_id), F.lit(spread)).cast("int")
     copies = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
-    return rows.withColumn("_part", part).join(copies, [key, "_part"], "left").drop("_part")
+    return rows.withColumn("_part", part).join(copies.hint("merge"), [key, "_part"], "left").drop("_part")

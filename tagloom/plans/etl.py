@@ -258,7 +258,7 @@ def order_wide_table(spark: SparkSession, root: str, store: str | None = None) -
         F.col("id").alias("order_id"), epoch_seconds_to_date("add_time").alias("day"), "member_id", "site_id", "province_name")
     lines = t.order_goods.select(F.col("id").alias("line_id"), "order_id", "product_id", (F.col("price") * F.col("number")).cast("decimal(22,2)").alias("amount"))
     wide = lines.join(orders, "order_id", "left").join(refunds, "line_id", "left") \
-        .join(broadcast_if_small(t.products.select("product_id", "list_price"), 1_000_000), "product_id", "left")
+        .join(broadcast_if_small(t.products.select("product_id", "list_price"), 100_000), "product_id", "left")
     wide = wide.select("line_id", "order_id", "day", "member_id", "site_id", "province_name", "product_id", "list_price", "amount",
                        F.coalesce("refunded", F.lit(0)).cast("decimal(20,2)").alias("refunded"), "refund_status")
     stored = VersionedTable(spark, store or work_dir(spark, "order-lines")).write(wide.hint("rebalance", "day"), ["day"])

@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from tagloom.operators.relational import spread_left_join
 from tagloom.plans import clickstream as C
 from tagloom.plans import etl as E
 from tagloom.plans import member_tags as J
@@ -64,3 +65,10 @@ def test_profile_build_scans_each_source_once(spark, sf001):
     plan = plan_of(rows)
     assert plan.count("members.parquet") == 1
     assert plan.count("shop_orders.parquet") == 1
+
+
+def test_copies_of_a_spread_lookup_are_not_broadcast(spark):
+    rows = spark.createDataFrame([(1, 7), (2, 7), (3, None), (4, 8)], "id bigint, k bigint")
+    joined = spread_left_join(rows, spark.createDataFrame([(7, "a")], "k bigint, v string"), "k", "id")
+    assert sorted((r["id"], r["v"]) for r in joined.collect()) == [(1, "a"), (2, "a"), (3, None), (4, None)]
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
