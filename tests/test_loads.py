@@ -89,6 +89,19 @@ def test_finished_session_stream_keeps_its_visits(spark, scratch):
         assert [(r["page_visits"], r["batch_dt"]) for r in visits] == [(2, "2019-09-06"), (1, "2019-09-06")]
 
 
+def land_late_hits(spark, folder):
+    """Made-up hits; the second day brings two that lie within the visit of the first."""
+    first, late = ("23:00:00", "23:20:00"), ("23:10:00", "23:15:00")
+    for day, times in (("2019-09-01", first), ("2019-09-02", late), ("2019-09-05", ())):
+        land(spark, folder, day, [line("v", f"2019-09-01 {t}") for t in times] or ["not a hit"], text=False)
+
+
+def test_late_hits_within_an_open_visit_count(spark, scratch):
+    land_late_hits(spark, f"{scratch}/in")
+    visits = stream_sessionize(spark, f"{scratch}/in", f"{scratch}/checkpoint", f"{scratch}/out").collect()
+    assert [(r["in_time"].minute, r["out_time"].minute, r["page_visits"]) for r in visits] == [(0, 20, 4)]
+
+
 def test_a_key_without_the_asked_fields_is_a_row(spark):
     cells = [("1", "f", "a", "x", 1), ("1", "f", "a", "y", 2), ("2", "f", "b", "z", 1)]
     got = from_cells(spark.createDataFrame(cells, "row_key string, family string, qualifier string, value string, version int"), "f", ["a"])
