@@ -102,6 +102,12 @@ def test_late_hits_within_an_open_visit_count(spark, scratch):
     assert [(r["in_time"].minute, r["out_time"].minute, r["page_visits"]) for r in visits] == [(0, 20, 4)]
 
 
+def test_late_hits_leave_the_delay_of_a_visit(spark, scratch):
+    land_late_hits(spark, f"{scratch}/in")
+    visits = stream_visit_latency(spark, f"{scratch}/in", f"{scratch}/checkpoint", f"{scratch}/out").collect()
+    assert [(r["page_visits"], r["batch_dt"], r["delay_ms"]) for r in visits] == [(4, "2019-09-05", (4 * 24 * 60 + 40) * 60_000)]
+
+
 def test_a_key_without_the_asked_fields_is_a_row(spark):
     cells = [("1", "f", "a", "x", 1), ("1", "f", "a", "y", 2), ("2", "f", "b", "z", 1)]
     got = from_cells(spark.createDataFrame(cells, "row_key string, family string, qualifier string, value string, version int"), "f", ["a"])
