@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import cache
 
 import numpy as np
@@ -27,6 +28,12 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 #: encoded in one go with it between them.
 BETWEEN, TOGETHER = "\u07c0", 50
 MARKS = " .,;:!?\"'()-"
+#: Latin, Greek or Cyrillic letters with a space before and ASCII marks behind them. Byte-level tokenizers split such words
+#: between letters and marks only.
+SIMPLE_WORD = re.compile(f"( ?[{''.join(c for c in map(chr, range(0x530)) if c.isalpha())}]+)([!-/:-@\\[-`{{-~]*)").fullmatch
+#: The characters that stand for bytes in byte-level vocabularies: printable ones for themselves, the others from 256 on.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARS = {b: b for b in PRINTABLE} | {b: 256 + k for k, b in enumerate(sorted(set(range(256)).difference(PRINTABLE)))}
 
 
 class WordTokenizer:
@@ -44,15 +51,33 @@ class WordTokenizer:
         self.special = re.compile("|".join(names) or "(?!)").search
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.pieces = PIECES[os.path.basename(path)].findall
+        self.byte_level = self.tokenizer.normalizer is None
         self.same_in_lower_case = self._ids(["ABC Xyz"]) == self._ids(["abc xyz"])
         self.words: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn_simple(self, new: list[str]) -> list[str]:
+        """Adds the ids of simple words, whose letters go to the tokenizer's model at once; returns the other words."""
+        known, model = self.words, self.tokenizer.model
+        simple = {w: m.groups() for w in new if (m := SIMPLE_WORD(w))}
+        marks = list({m for _, m in simple.values()})
+        behind = dict(zip(marks, self._ids(marks)))
+        stems = list({s for s, _ in simple.values()}.difference(known))
+        spelt = "\n".join(stems).encode().decode("latin-1").translate(BYTE_CHARS).split(chr(BYTE_CHARS[10]))
+        own = {}
+        for stem, chars in zip(stems, spelt):
+            ids = [t.id for t in model.tokenize(chars)]
+            own[stem] = struct.pack(f"<{len(ids)}{self.kind.char}", *ids)
+        known.update([(w, (own.get(s) or known[s]) + behind[m]) for w, (s, m) in simple.items()])
+        return [w for w in new if w not in simple]
+
     def _learn(self, new: list[str]) -> None:
         """Adds the ids of words."""
         known = self.words
+        if self.byte_level:
+            new = self._learn_simple(new)
         plain = [w for w in new if w.strip(MARKS).isalpha()]
         if len(plain) < len(new):
             others = list(set(new).difference(plain))
@@ -75,7 +100,7 @@ class WordTokenizer:
         if len(self.words) > CACHED_WORDS:  # the words of the texts at hand stay, frequent ones among them
             self.words = {w: self.words[w] for words in split for w in words if w in self.words}
         known = self.words
-        new = list({w for words in split for w in words if w not in known})
+        new = list(set().union(*split).difference(known))
         self._learn(new)
         tail = np.array([end], self.kind).tobytes()
         found = [np.frombuffer((b"".join(map(known.__getitem__, words)) if words else self._ids([t])[0] if t else b"") + tail, self.kind)

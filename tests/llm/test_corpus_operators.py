@@ -236,3 +236,14 @@ def test_pairs_within_groups_equal_all_pairs():
             if together and apart and 4 * min(x["n"], y["n"]) >= 3 * max(x["n"], y["n"]) and 7 * rest >= 3 * (x["n"] + y["n"]):
                 expected.append((min(x["id"], y["id"]), max(x["id"], y["id"])))
     assert got == sorted(expected) and got
+
+
+def test_simple_words_skip_the_steps_before_the_model():
+    path = tokenizer_path(token_files.TOKENIZER)
+    words, seen = WordTokenizer(path), []
+    encode = words._ids
+    words._ids = lambda texts: seen.extend(texts) or encode(texts)
+    texts = ["Straße, straße. Ωμέγα жизнь!? it's _x_ (a) 12a ŉ'' don't''", "İstanbul\n\nnaïve-- naïve", "", None]
+    want = [words.tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
+    assert [ids.tolist() for ids in words.encode(texts, 2)] == want
+    assert not any("naïve" in t or "Straße" in t or "жизнь" in t for t in seen)
