@@ -129,9 +129,9 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [kind, *[pa.int64()] * 6])], names)
 
         for batch in batches:
-            texts, doc_ids = batch["text"].to_pylist(), batch["doc_id"].to_pylist()
+            texts, doc_ids = batch["text"], batch["doc_id"].to_pylist()
             kind = batch.schema.field("doc_id").type
-            for part in slices([len(t or "") for t in texts], 4 * BLOCK):
+            for part in slices(texts, 4 * BLOCK):
                 for doc_id, ids in zip(doc_ids[part], words.encode(texts[part], END)):
                     ready.append((doc_id, ids))
                     size += len(ids)

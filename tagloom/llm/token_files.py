@@ -109,8 +109,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str) -> None:
 
         for batch in batches:
             types = [pa.int32(), pa.int32(), pa.list_(batch.schema.field("doc_id").type), pa.list_(pa.int64()), pa.binary()]
-            texts, doc_ids = batch["text"].to_pylist(), batch["doc_id"].to_pylist()
-            for s in slices([len(t or "") for t in texts], 1 << 22):
+            texts, doc_ids = batch["text"], batch["doc_id"].to_pylist()
+            for s in slices(texts, 1 << 22):
                 for doc_id, ids in zip(doc_ids[s], words.encode(texts[s], END)):
                     held.append((doc_id, ids))
                     size += len(ids)

@@ -1,6 +1,7 @@
 """Corpus operators against brute force, round trips and held-out rows. All texts are made up for the tests."""
 
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -247,3 +248,23 @@ def test_simple_words_skip_the_steps_before_the_model():
     want = [words.tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
     assert [ids.tolist() for ids in words.encode(texts, 2)] == want
     assert not any("naïve" in t or "Straße" in t or "жизнь" in t for t in seen)
+
+
+def test_encoding_holds_no_object_for_every_word():
+    words = WordTokenizer(tokenizer_path(packing.TOKENIZER))
+    text = "some words, often repeated. " * 150_000
+    words.encode(["warm"], 2)
+    tracemalloc.start()
+    ids, = words.encode([text], 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(ids) == 6 * 150_000 + 1
+    assert peak < 10 * len(text)
+
+
+def test_white_space_beyond_ascii_next_to_other_white_space():
+    texts = ["a \u00a0b", "a\u2003 b", "a  \u3000\n b\u00a0", "\u00a0 ", "it's\u00a0so. (It's)", "1a2,3'4 's '9s"]
+    for name in (packing.TOKENIZER, token_files.TOKENIZER):
+        words = WordTokenizer(tokenizer_path(name))
+        want = [words.tokenizer.encode(t, add_special_tokens=False).ids + [2] for t in texts]
+        assert [ids.tolist() for ids in words.encode(pa.array(["", *texts], pa.large_string())[1:], 2)] == want
